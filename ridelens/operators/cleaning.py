@@ -24,6 +24,7 @@ from ridelens.schema import (
     REASON_COLUMNS,
     UNKNOWN_REASON,
 )
+from ridelens.functions.scalars import one_value
 
 
 def null_nans(df: DataFrame, cols: Sequence[str] = RAW_DOUBLE_COLUMNS) -> DataFrame:
@@ -45,7 +46,7 @@ def fill_statistics(df: DataFrame, measures: Sequence[str] = MEASURE_COLUMNS,
 
 
 def _as_scalar(stats: DataFrame) -> Column:
-    return stats.select(F.struct(*stats.columns).alias("s")).scalar()
+    return one_value(stats.select(F.struct(*stats.columns).alias("s")))
 
 
 def impute_mean(df: DataFrame, cols: Sequence[str] = MEASURE_COLUMNS,
@@ -64,7 +65,7 @@ def impute_mode(df: DataFrame, col: str = "payment_method",
                 stats: Column | None = None) -> DataFrame:
     """Missing values become the most frequent value, the smallest on a tie."""
     if stats is None:
-        stats = df.select(F.struct(F.mode(F.col(col), True).alias(col))).scalar()
+        stats = one_value(df.select(F.struct(F.mode(F.col(col), True).alias(col))))
     return df.withColumn(col, F.coalesce(F.col(col), stats[col]))
 
 

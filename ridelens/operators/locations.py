@@ -14,6 +14,7 @@ from ridelens.functions.numeric import (
 )
 from ridelens.operators.features import over_rides
 from ridelens.operators.timeseries import is_completed
+from ridelens.functions.scalars import one_value
 
 # Largest zone list that is broadcast; a longer list is joined by a shuffle instead.
 ZONE_BROADCAST_LIMIT = 100_000
@@ -97,7 +98,7 @@ def top_wait_locations(rides: DataFrame, k: int = 10) -> DataFrame:
 
 def zone_wait_gap(rides: DataFrame, threshold: float = 40.0) -> DataFrame:
     """Each pickup's mean wait as percent above the overall mean, flagged at a threshold."""
-    overall = rides.select(F.avg("avg_ctat")).scalar()
+    overall = one_value(rides.select(F.avg("avg_ctat")))
     per_zone = (
         rides.where(F.col("pickup_location").isNotNull())
         .groupBy("pickup_location")
@@ -113,7 +114,7 @@ def zone_wait_gap(rides: DataFrame, threshold: float = 40.0) -> DataFrame:
 def route_revenue_share(rides: DataFrame, k: int = 10) -> DataFrame:
     """Share and running share of completed-ride revenue held by the top routes."""
     completed = rides.where(is_completed())
-    total = completed.select(exact_sum("booking_value")).scalar()
+    total = one_value(completed.select(exact_sum("booking_value")))
     top = (
         _routes(completed)
         .groupBy("pickup_location", "drop_location")
@@ -156,7 +157,7 @@ def airport_route_earnings(rides: DataFrame, pattern: str = "Airport") -> DataFr
 def zone_area_revenue(rides: DataFrame, zones: DataFrame) -> DataFrame:
     """Completed rides and revenue per district of the pickup zone; unmatched under NULL."""
     completed = rides.where(is_completed())
-    total = completed.select(F.sum("booking_value")).scalar()
+    total = one_value(completed.select(F.sum("booking_value")))
     matched = completed.join(
         zone_lookup(zones), zone_key("pickup_location") == F.col("_zone_key"), "left"
     )

@@ -18,8 +18,13 @@ def build_session(
     app_name: str = "ridelens",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
-    """Session with adaptive execution, skew-join splitting and a fixed time zone."""
+    """Session with adaptive execution, skew-join splitting and a fixed time zone.
+
+    ``driver_memory`` only takes effect when this call starts the JVM, as in a
+    local session; a cluster sets it at submit time.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -31,6 +36,8 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if driver_memory is not None:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
