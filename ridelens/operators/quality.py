@@ -138,12 +138,12 @@ p AS (
     THEN try_cast(split_part(booking_date, '-', 1) || '-' || lpad(split_part(booking_date, '-', 2), 2, '0')
          || '-' || lpad(split_part(booking_date, '-', 3), 2, '0') AS DATE) END AS d,
     CASE WHEN regexp_full_match(booking_time, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
-      AND CAST(split_part(booking_time, ':', 1) AS INTEGER) <= 23
-      AND CAST(split_part(booking_time, ':', 2) AS INTEGER) <= 59
-      AND CAST(split_part(booking_time, ':', 3) AS INTEGER) <= 59
-      THEN make_time(CAST(split_part(booking_time, ':', 1) AS BIGINT),
-                     CAST(split_part(booking_time, ':', 2) AS BIGINT),
-                     CAST(split_part(booking_time, ':', 3) AS DOUBLE)) END AS t,
+      AND TRY_CAST(split_part(booking_time, ':', 1) AS INTEGER) <= 23
+      AND TRY_CAST(split_part(booking_time, ':', 2) AS INTEGER) <= 59
+      AND TRY_CAST(split_part(booking_time, ':', 3) AS INTEGER) <= 59
+      THEN make_time(TRY_CAST(split_part(booking_time, ':', 1) AS BIGINT),
+                     TRY_CAST(split_part(booking_time, ':', 2) AS BIGINT),
+                     TRY_CAST(split_part(booking_time, ':', 3) AS DOUBLE)) END AS t,
     received_at
   FROM once
 ),
@@ -165,9 +165,9 @@ checked AS (
       AND try_cast(split_part(booking_date, '-', 1) || '-' || lpad(split_part(booking_date, '-', 2), 2, '0')
          || '-' || lpad(split_part(booking_date, '-', 3), 2, '0') AS DATE) IS NOT NULL, false) AS bad_date,
     booking_time IS NOT NULL AND NOT coalesce(regexp_full_match(booking_time, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
-      AND CAST(split_part(booking_time, ':', 1) AS INTEGER) <= 23
-      AND CAST(split_part(booking_time, ':', 2) AS INTEGER) <= 59
-      AND CAST(split_part(booking_time, ':', 3) AS INTEGER) <= 59, false) AS bad_time,
+      AND TRY_CAST(split_part(booking_time, ':', 1) AS INTEGER) <= 23
+      AND TRY_CAST(split_part(booking_time, ':', 2) AS INTEGER) <= 59
+      AND TRY_CAST(split_part(booking_time, ':', 3) AS INTEGER) <= 59, false) AS bad_time,
     coalesce((cancelled_by_customer = 1 AND booking_status IS DISTINCT FROM 'Cancelled by Customer')
       OR (cancelled_by_driver = 1 AND booking_status IS DISTINCT FROM 'Cancelled by Driver')
       OR (incomplete_ride = 1 AND booking_status IS DISTINCT FROM 'Incomplete'), false) AS flag_status_mismatch,
