@@ -145,12 +145,13 @@ def codec(rank_lines: bytes) -> ByteBpe:
 
 
 def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(values.astype(np.int32)))
 
 
-def encode_texts(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row its key, token ids, and each token's first and last (exclusive) character."""
-    ranks = docs.sparkSession.sparkContext.broadcast(_read_bytes(rank_file))
+def encode_texts(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text",
+                 carried: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Per row its key, the columns ``carried`` along, token ids, and each token's first and last (exclusive) character."""
+    ranks = docs.sparkSession.sparkContext.broadcast(read_file(rank_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(ranks.value)
@@ -160,18 +161,19 @@ def encode_texts(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str
                 data, text_offsets = text_bytes(part.column("text"))
                 starts, ends = bpe.offsets(data, text_offsets[:-1], ids, counts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), *(lists(x, counts) for x in (ids, starts, ends))],
-                    ["key", "ids", "starts", "ends"])
+                    [*part.columns[1:], *(lists(x, counts) for x in (ids, starts, ends))],
+                    [*part.schema.names[1:], "ids", "starts", "ends"])
 
-    rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
-    kind = docs.schema[key].dataType.simpleString()
-    return rows.mapInArrow(encode, f"key {kind}, ids array<int>, starts array<int>, ends array<int>") \
-        .withColumnRenamed("key", key)
+    kept = [key, *carried]
+    rows = docs.select(docs[text].cast("string").alias("text"), *[docs[c].alias(f"kept{i}") for i, c in enumerate(kept)])
+    kinds = ", ".join(f"kept{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(kept))
+    return rows.mapInArrow(encode, f"{kinds}, ids array<int>, starts array<int>, ends array<int>") \
+        .withColumnsRenamed({f"kept{i}": c for i, c in enumerate(kept)})
 
 
 def decode_ids(tokens: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
     """The rows with a column ``decoded``: the bytes of their ids, null ids being empty."""
-    ranks = tokens.sparkSession.sparkContext.broadcast(_read_bytes(rank_file))
+    ranks = tokens.sparkSession.sparkContext.broadcast(read_file(rank_file))
     kept = [f for f in tokens.schema.fields if f.name != "decoded"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,6 +189,6 @@ def decode_ids(tokens: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame
     return tokens.select([f.name for f in kept]).mapInArrow(decode, f"{schema}, decoded binary")
 
 
-def _read_bytes(path: str) -> bytes:
+def read_file(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()

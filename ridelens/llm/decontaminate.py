@@ -14,6 +14,8 @@ alike. Only Spark's own functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ LEAST_WINDOWS = 0.8
 #: Share of an item's slots that have to agree.
 LEAST_SLOTS = 0.8
 #: Characters for private use that mark the slots of a template.
-NAME, NUMBER, UNIT = "", "", ""
+NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
 #: Units of measure and of money, as written after a number.
 UNITS = ("mm cm dm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres "
          "kilometer kilometers kilometre kilometres g kg mg t lb lbs oz gram grams kilogram kilograms ton tons "
@@ -34,16 +36,21 @@ UNITS = ("mm cm dm m km in ft yd mi inch inches foot feet yard yards mile miles
          "cent cents euro euros percent mph kmh kph degrees celsius fahrenheit").split()
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, though functions inside ``use`` read it for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def marked(text: Column) -> Column:
     """Words of a text in lower case, separated by spaces, with a mark before names, numbers and units.
 
     A capital makes a name only after another word, as every sentence begins with one.
     """
     steps = [
-        (r"(?<=\p{Nd})[.,:](?=\p{Nd})", ""),
+        (r"[.,:](?<=\p{Nd}.)(?=\p{Nd})", ""),
         (r"\p{Lu}(?<=[\p{L}\p{N},;:] .)", f"{NAME}$0"),
         (r"\p{Nd}+", f" {NUMBER}$0 "),
-        (rf"(?<={NUMBER}\p{{Nd}}{{1,20}} {{1,3}})(?=(?i:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))", UNIT),
+        (rf"({NUMBER}\p{{Nd}}+ {{1,3}})((?i:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))", f"$1{UNIT}$2"),
         (rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{NUMBER}{UNIT}]+", " "),
     ]
     for pattern, put in steps:
@@ -54,15 +61,17 @@ def marked(text: Column) -> Column:
 def template(marked_text: Column) -> Column:
     """The words of a marked text, with only the mark left of each slot."""
     words = F.split(F.regexp_replace(marked_text, f"([{NAME}{NUMBER}{UNIT}])[^ ]*", "$1"), " ")
-    return F.when(marked_text != "", words).otherwise(F.array().cast("array<string>"))
+    return F.filter(words, lambda word: word != "")
 
 
 def window_hashes(words: Column, size: int) -> Column:
-    """The hash of the window that starts at each word."""
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
-    windows = F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(size)]))
-    return F.when(F.size(words) > 0, windows).otherwise(F.array().cast("array<bigint>"))
+    """The hash of the window that starts at each word; fewer words than ``size`` are one window."""
+    def hashed(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - size, F.lit(0)))
+        windows = F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(size)]))
+        return F.when(F.size(hashes) > 0, windows)
+
+    return bound(F.transform(words, lambda word: F.xxhash64(word)), hashed)
 
 
 def shared_windows(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
@@ -103,11 +112,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
                        "left_semi").select("id", "key", F.split(marked(F.col("text")), " ").alias("words")) \
         .dropDuplicates(["id", "key"])
     both = near.join(texts, near["doc_id"].eqNullSafe(texts["id"]) & (near["text_key"] == texts["key"]))
-    item_words = F.split("item_text", " ")
-    slots = F.flatten(F.transform("places", lambda place: F.transform(
+    slots = bound(F.split("item_text", " "), lambda item_words: F.flatten(F.transform("places", lambda place: F.transform(
         F.sequence(F.lit(0), F.lit(window_words - 1)), lambda k: F.struct(
             (place["item_at"] + k).alias("slot"), F.get(item_words, place["item_at"] + k).alias("item_value"),
-            F.get(F.col("words"), place["at"] + k).alias("value")))))
+            F.get(F.col("words"), place["at"] + k).alias("value"))))))
     slots = F.array_distinct(F.filter(slots, lambda s: s["item_value"].rlike(f"^[{NAME}{NUMBER}{UNIT}]")))
     # A slot agrees if every slot with the same value in the item has the same value in the document.
     agreeing = F.filter("slots", lambda s: ~F.exists("slots", lambda other: (

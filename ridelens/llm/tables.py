@@ -36,6 +36,11 @@ def text_key(text: str | Column = "text") -> Column:
     return F.xxhash64(text)
 
 
+def same_row(rows: DataFrame, found: DataFrame) -> Column:
+    """Joins (doc_id, text_key) of ``rows`` with (id, key) of ``found``; a missing doc_id matches itself."""
+    return rows["doc_id"].eqNullSafe(found["id"]) & rows["text_key"].eqNullSafe(found["key"])
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows with about ``most`` bytes of text each."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
