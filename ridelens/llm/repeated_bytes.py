@@ -40,9 +40,9 @@ LENGTH = 100
 ANCHOR = 32
 #: Neighbouring strings that are compared as one piece, by their common core.
 PIECE = 18
-#: Bytes of text in one merge, about, and in each of its shards.
-MERGE_BYTES = 2 << 20
-SHARD_BYTES = 256 << 10
+#: Runs whose texts are merged at once, about, and bytes of text in each shard. Small merges stay in a CPU's cache.
+MERGE_RUNS = 5_000
+SHARD_BYTES = 64 << 10
 #: Low bits of a hash that hold its position while anchors are chosen.
 PLACE_BITS = 24
 
@@ -165,7 +165,8 @@ def intervals(shards: list[np.ndarray], length: int) -> np.ndarray:
     before, places = np.concatenate(before), np.concatenate(places)
     # The interleave says from which shard each suffix of the merged order comes. One step sorts
     # the suffixes by one symbol more; the order inside a shard never changes.
-    source = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(x) for x in shards])
+    source = np.repeat(np.arange(len(shards), dtype=np.uint8 if len(shards) <= 256 else np.uint32),
+                       [len(x) for x in shards])
     interval = np.zeros(base, np.int32)
     for _ in range(length // step):
         merged = np.empty_like(before)
@@ -223,7 +224,7 @@ def _compared(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                 F.substring("text", F.col("run.start") + 1, F.col("run.size") + length - 1).alias("text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, "anchor", MERGE_BYTES // length):
+        for rows in whole_groups(batches, "anchor", MERGE_RUNS):
             rows = rows.sort_values(["doc_id", "text_key", "start"], na_position="last") \
                 .drop_duplicates(["doc_id", "text_key", "start"])
             which, start = repeated_in_contexts(rows["text"].tolist(), rows["lead"].to_numpy(np.int64), length)
@@ -240,20 +241,23 @@ def _compared(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
         .mapInArrow(compare, "doc_id long, text_key long, start int, end int")
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str, least_rows: int) -> Iterator[pd.DataFrame]:
-    """Rows sorted by ``key``, in tables of about ``least_rows`` or more that never cut a group."""
-    held, size = [], 0
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, about: int) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``key``, in tables of ``about`` so many rows that never cut a group."""
+    held = []
     for batch in batches:
         held.append(batch.to_pandas(types_mapper=lambda kind: pd.Int64Dtype() if kind == pa.int64() else None))
-        size += batch.num_rows
-        if size >= least_rows:
-            rows = pd.concat(held, ignore_index=True)
-            cut = int(rows[key].searchsorted(rows[key].iloc[-1]))
-            if cut:
-                yield rows.iloc[:cut]
-            held = [rows.iloc[cut:]]
-            size = len(held[0])
-    if size:
+        if held[0][key].iloc[0] == held[-1][key].iloc[-1]:
+            continue
+        rows, start = pd.concat(held, ignore_index=True), 0
+        keys = rows[key].to_numpy(np.int64)
+        last = int(np.searchsorted(keys, keys[-1]))
+        while start < last:
+            end = int(np.searchsorted(keys, keys[min(start + about, last)]))
+            end = end if end > start else int(np.searchsorted(keys, keys[start], "right"))
+            yield rows.iloc[start:end]
+            start = end
+        held = [rows.iloc[start:]]
+    if held:
         yield pd.concat(held, ignore_index=True)
 
 
