@@ -36,7 +36,7 @@ PARTITION_SIZE = 16_384
 #: Members of the index nodes, from the top level down to single fingerprints.
 NODE_SIZES = (1024, 64, 8, 1)
 #: Fingerprints searched at once inside a task.
-SEARCHED_AT_ONCE = 8_192
+SEARCHED_AT_ONCE = 2_048
 SHINGLES_AT_ONCE = 65_536
 
 
@@ -77,18 +77,19 @@ def gray_rank(bits: str):
     return rank.bitwiseXOR(F.lit(-1 << 63))
 
 
-def index_levels(members: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+def index_levels(ones: np.ndarray, any_ones: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """Per level the node size, the bits that are new in each node, and their pattern.
 
-    ``members`` are in Gray order. Bits that a node shares with its parent stay
-    with the parent.
+    The lowest nodes have the bits ``ones`` in all their fingerprints and
+    ``any_ones`` in some; both are in Gray order. A single fingerprint has the
+    same in both. Bits that a node shares with its parent stay with the parent.
     """
-    levels, above, above_size = [], np.zeros(1, np.uint64), len(members) or 1
+    levels, above, above_size = [], np.zeros(1, np.uint64), len(ones) or 1
     for size in NODE_SIZES:
-        starts = np.arange(0, len(members), size)
-        ones = np.bitwise_and.reduceat(members, starts)
-        shared = ~(np.bitwise_or.reduceat(members, starts) ^ ones)
-        levels.append((size, shared & ~above[starts // above_size], ones))
+        starts = np.arange(0, len(ones), size)
+        pattern = np.bitwise_and.reduceat(ones, starts)
+        shared = ~(np.bitwise_or.reduceat(any_ones, starts) ^ pattern)
+        levels.append((size, shared & ~above[starts // above_size], pattern))
         above, above_size = shared, size
     return levels
 
@@ -112,7 +113,7 @@ def near_members(levels: list[tuple[int, np.ndarray, np.ndarray]], searched: np.
 
 def links_in_partition(members: np.ndarray, visitors: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join the same fingerprints as all near pairs do, at most one for each fingerprint."""
-    levels, everyone = index_levels(members), np.concatenate([members, visitors])
+    levels, everyone = index_levels(members, members), np.concatenate([members, visitors])
     root = np.arange(len(everyone))
     for start in range(0, len(everyone), SEARCHED_AT_ONCE):
         who, found = near_members(levels, everyone[start:start + SEARCHED_AT_ONCE], distance)
@@ -127,15 +128,27 @@ def near_fingerprints(bits: DataFrame, distance: int) -> DataFrame:
     parts = max(1, -(-bits.count() // PARTITION_SIZE))
     index = written(bits.select("bits", gray_rank("bits").alias("rank")).repartitionByRange(parts, "rank")
                     .select("bits", "rank", F.spark_partition_id().alias("part")), "gray-index")
-    tops = index.groupBy("part").agg(F.bit_and("bits").alias("ones"), F.bit_or("bits").alias("any"))
-    # One row for each partition of the index, and one that no search visits, for an index without rows.
-    tops = [(-1, 0, 0), *((r["part"], r["ones"], ~(r["any"] ^ r["ones"])) for r in tops.collect())]
-    tops = F.array(*[F.struct(F.lit(part).alias("part"), F.lit(ones).cast("long").alias("ones"),
-                              F.lit(shared).cast("long").alias("shared")) for part, ones, shared in tops])
-    differing = lambda top: F.bit_count(F.col("bits").bitwiseXOR(top["ones"]).bitwiseAND(top["shared"]))
-    visits = index.select("bits", "rank", F.col("part").alias("home"), F.explode(F.filter(
-        tops, lambda top: (top["part"] >= F.col("part")) & (differing(top) <= distance))).alias("top")) \
-        .select("bits", "rank", F.col("top.part").alias("part"), (F.col("home") == F.col("top.part")).alias("member"))
+    # One row for each partition of the index, thousands of times fewer than fingerprints.
+    tops = index.groupBy("part").agg(F.bit_and("bits").alias("ones"), F.bit_or("bits").alias("any")).toPandas() \
+        .sort_values("part")
+    shared = bits.sparkSession.sparkContext.broadcast(tops)
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each partition from the fingerprint's own on whose shared bits are near enough."""
+        parts, ones, any_ones = (shared.value[c].to_numpy(np.int64) for c in ("part", "ones", "any"))
+        levels = index_levels(ones.view(np.uint64), any_ones.view(np.uint64))
+        for batch in batches:
+            for start in range(0, batch.num_rows, SEARCHED_AT_ONCE):
+                rows = batch.slice(start, SEARCHED_AT_ONCE)
+                who, top = near_members(levels, rows.column("bits").to_numpy().view(np.uint64), distance)
+                home = rows.column("part").to_numpy()[who]
+                later = parts[top] >= home
+                taken = rows.take(pa.array(who[later]))
+                yield pa.RecordBatch.from_arrays(
+                    [taken.column("bits"), taken.column("rank"), pa.array(parts[top][later].astype(np.int32)),
+                     pa.array(parts[top][later] == home[later])], ["bits", "rank", "part", "member"])
+
+    visits = index.mapInArrow(visit, "bits long, rank long, part int, member boolean")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).to_pandas()
