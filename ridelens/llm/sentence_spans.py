@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.tables import slices, text_key
+from ridelens.llm.tables import slices, text_key, written
 
 #: A sentence ends with its stop and closing signs before white space, or with its line.
 SENTENCE = re.compile(r"\S(?:[^.!?\n]|[.!?](?![\s\"')\]]))*(?:[.!?][\"')\]]*)?")
@@ -73,8 +73,9 @@ def repeated_spans(docs: DataFrame, least_sentences: int = SPAN_SENTENCES,
     """(doc_id, text_key, start, end) of every span that is not the first of its kind."""
     found = _all_spans(docs, least_sentences, least_words)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
-    firsts = found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
-        .where("first <> last").select(F.col("span").alias("known"), "first")
+    # Written, so that Spark can split the rows of a very common span when it joins them.
+    firsts = written(found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                     .where("first <> last").select(F.col("span").alias("known"), "first"), "repeated-spans")
     return found.join(firsts, F.col("span") == F.col("known")).where(place != F.col("first")) \
         .select("doc_id", "text_key", "start", "end")
 
