@@ -45,7 +45,8 @@ SHARD_BYTES = 32 << 20
 ROUNDS = 6
 NO_ID = -(1 << 63)
 HEADER = np.dtype([("doc_id", "<i8"), ("part", "<i4"), ("tokens", "<i4")])
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Cuts as the pattern of the vocabulary does, with less backtracking.
+SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 def permuted(numbers: np.ndarray, size: int, key: str) -> np.ndarray:
