@@ -7,8 +7,8 @@ that keeps the bits all its members share; a node inside another one keeps only
 the bits that are new. A search adds up the differences on its way down and
 leaves a whole node as soon as they exceed the distance.
 
-The top level of the index is Spark's range partitioning: a fingerprint is sent
-only to the partitions whose shared bits are near enough.
+The top level of the index are ranges of the order, each searched in a task of its
+own: a fingerprint is sent only to the ranges whose shared bits are near enough.
 
 Null, empty and blank texts have fingerprint zero, which links like any other.
 Copies of a text share one fingerprint and so are searched once. Rows with the
@@ -125,9 +125,17 @@ def links_in_partition(members: np.ndarray, visitors: np.ndarray, distance: int)
 
 def near_fingerprints(bits: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) between distinct fingerprints ``bits`` that connect all those within the distance."""
+    ranked = bits.select("bits", gray_rank("bits").alias("rank"))
     parts = max(1, -(-bits.count() // PARTITION_SIZE))
-    index = written(bits.select("bits", gray_rank("bits").alias("rank")).repartitionByRange(parts, "rank")
-                    .select("bits", "rank", F.spark_partition_id().alias("part")), "gray-index")
+    inner = [i / parts for i in range(1, parts)]
+    edges = np.array(ranked.approxQuantile("rank", inner, 0.1 / parts) if inner else [], np.float64)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = np.searchsorted(edges, batch.column("rank").to_numpy().astype(np.float64), "right")
+            yield batch.append_column("part", pa.array(part.astype(np.int32)))
+
+    index = written(ranked.mapInArrow(place, "bits long, rank long, part int"), "gray-index")
     # One row for each partition of the index, thousands of times fewer than fingerprints.
     tops = index.groupBy("part").agg(F.bit_and("bits").alias("ones"), F.bit_or("bits").alias("any")).toPandas() \
         .sort_values("part")
