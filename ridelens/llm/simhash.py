@@ -159,6 +159,9 @@ def near_fingerprints(bits: DataFrame, distance: int) -> DataFrame:
     visits = index.mapInArrow(visit, "bits long, rank long, part int, member boolean")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
         rows = pa.Table.from_batches(batches).to_pandas()
         for _, group in rows.groupby("part"):
             members = group[group["member"]].sort_values("rank")["bits"].to_numpy().view(np.uint64)
@@ -171,16 +174,16 @@ def near_fingerprints(bits: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
-    """(doc_id, text_key, bits, component_id) per row: the smallest doc_id that links of
-    ``distance`` or fewer differing bits reach, the row's own included."""
+    """(doc_id, text_key, bits, component, component_id) per row: its group, and the smallest doc_id
+    that links of ``distance`` or fewer differing bits reach, the row's own included."""
     rows = written(fingerprints(docs, shingle_words), "fingerprints")
     distinct = written(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     links = connected_components(near_fingerprints(distinct, distance))
     groups = distinct.join(links, distinct["bits"] == links["node"], "left") \
         .select("bits", "first_id", F.coalesce("component", "bits").alias("component"))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_bits = written(groups.join(smallest, "component").select("bits", "component_id"), "fingerprint-groups")
-    return rows.join(by_bits, "bits").select("doc_id", "text_key", "bits", "component_id")
+    by_bits = written(groups.join(smallest, "component").select("bits", "component", "component_id"), "fingerprint-groups")
+    return rows.join(by_bits, "bits").select("doc_id", "text_key", "bits", "component", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
@@ -188,11 +191,10 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, distance: int = 2)
 
     A repeated row stays once. In a group without any doc_id, one text stays.
     """
-    groups = near_duplicates(docs, shingle_words, distance)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .groupBy(F.col("doc_id").alias("kept_id")).agg(F.min("text_key").alias("kept_key"))
-    key = text_key()
-    found = docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]) & (key == first["kept_key"]))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = near_duplicates(docs, shingle_words, distance).groupBy("component").agg(F.min(place).alias("first")) \
+        .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"))
+    rows = docs.select("doc_id", text_key().alias("text_key"), F.struct(*docs.columns).alias("row"))
+    found = rows.join(first, rows["doc_id"].eqNullSafe(first["kept_id"]) & (rows["text_key"] == first["kept_key"]))
     only = Window.partitionBy("kept_id", "kept_key").orderBy(F.lit(0))
-    return found.withColumn("kept_row", F.row_number().over(only)).where("kept_row = 1") \
-        .select(*[docs[c] for c in docs.columns])
+    return found.withColumn("copy", F.row_number().over(only)).where("copy = 1").select("row.*")
