@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import col_
 
-DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
-TIME_PATTERN = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\z"
+TIME_PATTERN = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 
 def parse_date(c: str | Column) -> Column:

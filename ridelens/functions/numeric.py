@@ -69,6 +69,14 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     NULL with fewer than two such rows or when either side is constant there.
     """
     xc, yc = col_(x), col_(y)
-    return F.try_divide(
-        F.regr_sxy(yc, xc), F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc))
-    )
+    r = F.try_divide(F.regr_sxy(yc, xc), F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc)))
+    return F.when(varies(xc, yc) & varies(yc, xc), r)
+
+
+def varies(x: Column, y: Column) -> Column:
+    """Whether x has two different values where y is present too.
+
+    A sum of squares can't tell: merged over partitions, it leaves a remainder.
+    """
+    present = F.when(y.isNotNull(), x)
+    return F.min(present) < F.max(present)

@@ -1,7 +1,7 @@
 """Pickup, drop and route reports, and matching locations to the zone list.
 
 The zone list is a fixed table of about 150 rows that does not grow with the
-bookings, so it is broadcast; bookings never shuffle to meet it.
+bookings, so Spark broadcasts it and bookings don't shuffle to meet it.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from ridelens.operators.features import over_rides
 from ridelens.operators.timeseries import is_completed
 from ridelens.functions.scalars import one_value
 
-# Largest zone list that is broadcast; a longer list is joined by a shuffle instead.
-ZONE_BROADCAST_LIMIT = 100_000
-
 
 def zone_key(c: str | Column) -> Column:
     """Location text as matched against zone names: trimmed and lower-cased."""
@@ -27,15 +24,8 @@ def zone_key(c: str | Column) -> Column:
 
 
 def zone_lookup(zones: DataFrame) -> DataFrame:
-    """The zone list keyed by matching text, broadcast when its size allows.
-
-    The list is reference data of about 150 rows. Its size is checked before
-    it is broadcast; a list beyond the limit is joined by a shuffle instead.
-    """
-    keyed = zones.select(zone_key("zone_name").alias("_zone_key"), "area", "kind")
-    if zones.count() <= ZONE_BROADCAST_LIMIT:
-        return F.broadcast(keyed)
-    return keyed
+    """The zone list keyed by matching text; Spark broadcasts it as long as it is small."""
+    return zones.select(zone_key("zone_name").alias("_zone_key"), "area", "kind")
 
 
 def location_summary(rides: DataFrame, location: str, k: int = 10) -> DataFrame:

@@ -8,15 +8,17 @@ the session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.operators import (
     approximate, cancellations, changes, cleaning, customers, drivers, fleet, locations,
-    models, profiling, quality, statistics, timeseries,
+    models, outlook, profiling, quality, statistics, timeseries,
 )
-from ridelens.plans.rides import load_clean, load_deduped, load_rides
-from ridelens.session import scratch_path
+from ridelens.plans.rides import load_clean, load_deduped, load_rides, rides_of
+from ridelens.session import scratch_path, written
 from ridelens.sources import csv_files, feed, tables
 
 # ---- sources, cleaning and merges -------------------------------------------------
@@ -52,10 +54,17 @@ def imputation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_indexed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cleaned table as headed CSV with a dense row index; return the written rows."""
+    """Write the cleaned table as headed CSV with a dense row index; return the written rows.
+
+    The files are read back and compared with what was written.
+    """
     path = scratch_path(spark, "cleaned_csv")
-    csv_files.write_indexed_csv(load_clean(spark, data_dir), path, ["booking_id"])
-    return csv_files.read_indexed_csv(spark, path)
+    indexed = csv_files.write_indexed_csv(load_clean(spark, data_dir), path, ["booking_id"])
+    back = csv_files.read_indexed_csv(spark, path)
+    lost = indexed.exceptAll(back).limit(1).count()
+    if lost:
+        raise ValueError(f"the CSV files in {path} do not give back every row that was written")
+    return back
 
 
 def cleaned_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +75,10 @@ def cleaned_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed raw records from the dropped CSV files."""
-    return feed.parse_feed_files(tables.feed_lines(spark, data_dir))
+    """Typed raw records from the dropped CSV files; malformed lines are written with file and line."""
+    lines = tables.feed_lines(spark, data_dir)
+    feed.malformed_lines(lines).write.parquet(scratch_path(spark, "malformed_feed_lines"))
+    return feed.parse_feed_files(lines)
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,6 +255,54 @@ frequent_routes_approx = _over_rides(approximate.frequent_routes)
 
 fare_model = _over_rides(models.fare_model)
 
+customer_retention_cohorts = _over_rides(outlook.customer_retention_cohorts)
+surge_pricing_effect = _over_rides(outlook.surge_pricing_effect)
+cancellation_recovery = _over_rides(outlook.cancellation_recovery)
+wait_reduction_what_if = _over_rides(outlook.wait_reduction_what_if)
+
+REPORTS_AT_ONCE = 8
+#: The reports that the daily run rewrites, each a function of the rides.
+DAILY_REPORTS = [
+    fleet.status_distribution, fleet.vehicle_stats, fleet.vehicle_profitability, fleet.vehicle_class_yield,
+    timeseries.daily_volume, timeseries.monthly_avg_fare, timeseries.hourly_demand, timeseries.hourly_efficiency,
+    timeseries.daily_kpis, timeseries.seasonal_revenue, timeseries.peak_demand_lift,
+    cancellations.cancellation_impact, cancellations.median_cancelled_wait, cancellations.cancel_rate_by_wait,
+    cancellations.wait_category_impact, cancellations.journey_funnel, cancellations.cancellation_loss_share,
+    cancellations.wait_threshold_effect, cancellations.top_customer_cancel_reasons,
+    cancellations.top_driver_cancel_reasons,
+    drivers.driver_efficiency, drivers.top_bottom_drivers, drivers.top_performing_drivers,
+    drivers.driver_cancellations_by_hour, drivers.driver_churn_risk,
+    customers.customer_value, customers.spend_segment_counts, customers.customer_lifetime_value,
+    customers.customer_tiers, customers.tier_crosstab, customers.high_value_rides, customers.high_value_vehicle_share,
+    customers.payment_preferences, customers.tier_revenue_share, customers.declining_high_value_customers,
+    locations.top_pickup_locations, locations.top_drop_locations, locations.top_routes, locations.top_wait_locations,
+    locations.zone_wait_gap, locations.route_revenue_share, locations.airport_route_earnings,
+    statistics.corr_features, statistics.corr_efficiency, statistics.fare_distance_regression,
+    statistics.wait_box_by_status, statistics.efficiency_box_by_vehicle, statistics.rating_histograms,
+    statistics.rating_hexbin, statistics.efficiency_rating_density,
+    outlook.customer_retention_cohorts, outlook.surge_pricing_effect, outlook.cancellation_recovery,
+    outlook.wait_reduction_what_if,
+]
+
+
+def daily_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the bookings once, write the rides and every report on them; one row per report with its rows and path."""
+    root = scratch_path(spark, "reports")
+    bookings = written(load_deduped(spark, data_dir), f"{root}/bookings")
+    rides = written(rides_of(bookings, tables.category_codes(spark, data_dir)), f"{root}/rides")
+    zones = tables.zones(spark, data_dir)
+    reports = {report.__name__: report for report in DAILY_REPORTS}
+    reports["zone_area_revenue"] = lambda rides: locations.zone_area_revenue(rides, zones)
+
+    def refresh(name: str) -> tuple[str, int, str]:
+        path = f"{root}/{name}"
+        return name, written(reports[name](rides), path).count(), path
+
+    # Reports don't depend on each other, so Spark gets several at a time.
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        rows = list(pool.map(refresh, reports))
+    return spark.createDataFrame(rows, "report string, rows long, path string")
+
 
 def zone_area_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed revenue per district of the pickup zone."""

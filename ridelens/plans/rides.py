@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.operators.cleaning import clean_bookings
+from ridelens.operators.cleaning import clean_rides
 from ridelens.operators.dedupe import dedupe_bookings
 from ridelens.operators.features import ride_features
+from ridelens.session import scratch_path, written
 from ridelens.sources import tables
 
 
@@ -16,8 +17,18 @@ def load_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned bookings table."""
-    return clean_bookings(tables.bookings(spark, data_dir), tables.category_codes(spark, data_dir))
+    """The cleaned bookings table.
+
+    The current records are written once; fitting the fill values and every
+    later pass read only the columns they need from there.
+    """
+    deduped = written(load_deduped(spark, data_dir), scratch_path(spark, "current_bookings"))
+    return clean_rides(deduped, tables.category_codes(spark, data_dir))
+
+
+def rides_of(deduped: DataFrame, category_codes: DataFrame) -> DataFrame:
+    """The rides table of one current record per booking."""
+    return ride_features(clean_rides(deduped, category_codes))
 
 
 def load_rides(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from ridelens.schema import HEADER_TITLES, MISSING_TOKENS, RAW_COLUMNS, RAW_DOUB
 
 # One CSV field: a quoted field with doubled quotes inside, or unquoted text.
 # The look-behind makes every field start at the line start or after a comma,
-# so empty fields are kept.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,"]*)'
+# so empty fields are kept. Quotes after the first character of unquoted text
+# are text.
+FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|(?!")[^,]*|"[^,]*)'
 BYTE_ORDER_MARK = "\ufeff"
 
 
