@@ -30,7 +30,7 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Distinct words that a task remembers before it starts anew.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 250_000
 
 
 def byte_characters() -> list[str]:

@@ -47,6 +47,8 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou", "#": "aeiou"}
 #: What it costs to read a sign as a lookalike, to skip one, and to skip a repeated letter.
 LOOKALIKE_COST, SKIP_COST, REPEAT_COST = 1.0, 10.0, 0.5
+#: Distinct words that a task remembers before it starts anew.
+WORDS_KEPT = 100_000
 EDGES = ".,;:!?\"'()[]{}<>#%&*|/\\-_+=~^$€…«»“”„‚‘’¿¡"
 LEFT_EDGES = EDGES.replace("$", "").replace("!", "")
 #: Single letters with a space between each two.
@@ -148,7 +150,7 @@ class WordReader:
             known = word.strip(EDGES) or ""
             if DISGUISED.search(word.lstrip(LEFT_EDGES).rstrip(EDGES)):
                 known = restore(word.rstrip(EDGES), self.costs)
-            if len(self._known) > 500_000:
+            if len(self._known) > WORDS_KEPT:
                 self._known.clear()
             self._known[word] = known
         return known
@@ -223,6 +225,7 @@ def with_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         reader = WordReader(costs)
         telling = {x[:min(BEGINNINGS)] for x in weights} | {x[:-1] for x in weights if len(x) <= min(BEGINNINGS)}
         for batch in batches:
+            batch = batch.append_column("text", batch.column("row").field("text"))
             for part in slices(batch, "text"):
                 scores = []
                 for text in part.column("text"):
@@ -232,7 +235,7 @@ def with_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(scores)], ["row", "score"])
 
     kind = StructType([StructField("row", docs.schema), StructField("score", DoubleType())])
-    return docs.select(F.struct(*docs.columns).alias("row"), "text").mapInArrow(score, kind)
+    return docs.select(F.struct(*docs.columns).alias("row")).mapInArrow(score, kind)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
