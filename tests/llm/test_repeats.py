@@ -77,3 +77,15 @@ def test_lines_on_much_of_a_site_go(spark):
     got = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(pages, most_pages=0.5).collect()}
     assert got[3] == "own 3\n" and got[21] == "own 21" and got[42] == ""
     assert got[40] == "Menu\nsingle" and got[41] is None and got[43] == "Menu"
+
+
+def test_copies_of_a_page_keep_their_lines(spark):
+    lines = [prose(12, i) for i in range(20)]
+    rows = [(i, "\n".join(["Menu", *lines]), "a") for i in range(30)]
+    rows += [(i, "\n".join(["Menu", *lines[:9], f"Seen {i} times"]), "b") for i in range(100, 130)]
+    rows += [(i, f"Menu\n{prose(20, i)}", site) for site, ids in (("a", range(200, 230)), ("b", range(300, 330))) for i in ids]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(pages).collect()}
+    assert all(got[i] == "\n".join(lines) for i in range(30))
+    assert all(got[i] == text for i, text, _ in rows if 100 <= i < 130)
+    assert all(got[i] == prose(20, i) for i in [*range(200, 230), *range(300, 330)])
