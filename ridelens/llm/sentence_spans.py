@@ -2,7 +2,9 @@
 
 A span starts at every sentence and runs on until it has several sentences and
 enough words, so short sentences such as "Yes." never make a span by
-themselves. Spans are compared over all documents by a hash of their words. Of
+themselves. Another one ends at every sentence and reaches back as far as it has
+to, so that short sentences at the end of a repeated passage are covered as those
+at its start are. Spans are compared over all documents by a hash of their words. Of
 equal spans the first one stays: that with the smallest doc_id, then the
 smallest start. Every sentence that another one covers is removed.
 
@@ -37,18 +39,19 @@ def sentences(text: str) -> list[tuple[int, int]]:
 
 
 def spans(text: str | None, least_sentences: int, least_words: int) -> Iterator[tuple[int, int, int]]:
-    """(hash, start, end) of the span that starts at each sentence, where the text is long enough for one."""
+    """(hash, start, end) of the shortest spans that start and that end at each sentence, where the
+    text is long enough for one; each span comes once."""
     found = sentences(text or "")
     words = [text[a:b].encode().split() for a, b in found]
     before = np.append(0, np.cumsum([len(x) for x in words], dtype=np.int64))
-    last = np.searchsorted(before, before[:-1] + least_words) - 1
-    last = np.maximum(last, np.arange(len(found)) + least_sentences - 1)
+    each = np.arange(len(found))
+    last = np.maximum(np.searchsorted(before, before[:-1] + least_words) - 1, each + least_sentences - 1)
+    first = np.minimum(np.searchsorted(before, before[1:] - least_words, "right") - 1, each - least_sentences + 1)
     joined = [b" ".join(x) for x in words]
-    for first, end in enumerate(last.tolist()):
-        if end >= len(found):
-            break
-        digest = xxhash.xxh3_64_intdigest(b" ".join(joined[first:end + 1]))
-        yield digest - (1 << 63), found[first][0], found[end][1]
+    for start, end in sorted({*zip(each.tolist(), last.tolist()), *zip(first.tolist(), each.tolist())}):
+        if start >= 0 and end < len(found):
+            digest = xxhash.xxh3_64_intdigest(b" ".join(joined[start:end + 1]))
+            yield digest - (1 << 63), found[start][0], found[end][1]
 
 
 def _all_spans(docs: DataFrame, least_sentences: int, least_words: int) -> DataFrame:

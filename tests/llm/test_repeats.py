@@ -70,6 +70,15 @@ def test_sentences_in_a_repeated_run_go(spark):
     assert rows[4]["text"] == texts[3][1] and rows[5]["text"] is None
 
 
+def test_short_sentences_at_the_end_of_a_repeated_run_go(spark):
+    sizes = [15, 4, 10, 4]
+    passage = " ".join(" ".join(f"w{i}x{k}" for k in range(size)) + "." for i, size in enumerate(sizes))
+    texts = [(1, passage), (2, passage), (3, f"{prose(9, 1)} {passage} {prose(40, 2)}")]
+    rows = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeated_spans(documents(spark, texts)).collect()}
+    assert rows[1] == passage and rows[2] == ""
+    assert rows[3].split() == f"{prose(9, 1)} {prose(40, 2)}".split()
+
+
 def test_lines_on_much_of_a_site_go(spark):
     rows = [(i, f"Menu\nown {i}\n\n Menu ", "big") for i in range(8)] + [(i, f"Menu\nown {i}", "wide") for i in range(20, 26)]
     rows += [(40, "Menu\nsingle", "small"), (41, None, "big"), (42, "Menu", "big"), (43, "Menu", None)]
