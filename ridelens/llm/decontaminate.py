@@ -3,7 +3,7 @@
 Text becomes a template: names, numbers and units turn into typed placeholders,
 all other words into lower case. Windows of the template that a document has in
 common with a benchmark item are found by a hash join. A document that has
-nearly all windows of an item holds the item, if its slots agree: wherever the
+nearly all windows of an item in one place holds the item, if its slots agree: wherever the
 item repeats a value, the document repeats one too. A question about Ann with 5
 apples and one about Ben with 7 pears match; a chance likeness does not.
 
@@ -75,15 +75,15 @@ def window_hashes(words: Column, size: int) -> Column:
 
 
 def shared_windows(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
-    """(doc_id, text_key, at, item_id, item_key, item_at): places where a document has a window of an item."""
+    """(doc_id, text_key, at, item_id, item_key, of, item_at): places where a document has a window of an item."""
     known = written(items.select(
-        "item_id", "item_key", F.posexplode(window_hashes(template(F.col("marked")), size)).alias("item_at", "window")),
+        "item_id", "item_key", "of", F.posexplode(window_hashes(template(F.col("marked")), size)).alias("item_at", "window")),
         "benchmark-windows")
     hashes = written(known.select(F.col("window").alias("known")).distinct(), "benchmark-hashes")
     windows = docs.select("doc_id", text_key().alias("text_key"), F.posexplode(
         window_hashes(template(marked(F.col("text"))), size)).alias("at", "window"))
     found = windows.join(hashes, F.col("window") == F.col("known"), "left_semi")
-    return found.join(known, "window").select("doc_id", "text_key", "at", "item_id", "item_key", "item_at")
+    return found.join(known, "window").select("doc_id", "text_key", "at", "item_id", "item_key", "of", "item_at")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
@@ -95,34 +95,45 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     """
     items = benchmark.select("item_id", text_key().alias("item_key"), marked(F.col("text")).alias("marked")) \
         .where("marked <> ''").distinct()
-    sizes = items.select("item_id", "item_key", F.col("marked").alias("item_text"), F.greatest(
-        F.size(F.split("marked", " ")) - window_words + 1, F.lit(1)).alias("of"))
+    items = items.withColumn("of", F.greatest(F.size(F.split("marked", " ")) - window_words + 1, F.lit(1)))
+    item_texts = items.select("item_id", "item_key", F.col("marked").alias("item_text"))
     pair = ["doc_id", "text_key", "item_id", "item_key"]
-    # One place in the document for each window of the item.
-    places = shared_windows(docs, items, window_words).groupBy(*pair, "item_at").agg(F.min("at").alias("at"))
-    near = places.groupBy(*pair).agg(F.count("*").alias("found"), F.collect_list(
-        F.struct("item_at", "at")).alias("places"))
-    same_item = near["item_id"].eqNullSafe(sizes["item_id"]) & (near["item_key"] == sizes["item_key"])
-    near = written(near.join(sizes, same_item).where(F.col("found") >= least_windows * F.col("of"))
-                   .select(*[near[c] for c in pair], "places", "item_text", (F.col("found") / F.col("of")).alias("windows")),
-                   "benchmark-matches")
+    # How far a window is shifted against the item tells copies apart. Edits change the shift inside a copy, so
+    # windows are gathered from stretches of shifts twice as long as the item, each of which overlaps the next.
+    stretch = F.floor((F.col("at") - F.col("item_at")) / (F.col("of") + window_words)).cast("int")
+    places = shared_windows(docs, items, window_words) \
+        .withColumn("stretch", F.explode(F.array(stretch, stretch + 1))) \
+        .groupBy(*pair, "of", "stretch", "item_at").agg(F.collect_set("at").alias("at"))
+    near = places.groupBy(*pair, "of", "stretch").agg(F.count("*").alias("found"), F.collect_list(
+        F.struct("item_at", "at")).alias("places")).where(F.col("found") >= least_windows * F.col("of"))
+    same_item = near["item_id"].eqNullSafe(item_texts["item_id"]) & (near["item_key"] == item_texts["item_key"])
+    near = written(near.join(item_texts, same_item).select(
+        *[near[c] for c in pair], "places", "item_text", (F.col("found") / F.col("of")).alias("windows")),
+        "benchmark-matches")
     texts = docs.select(F.col("doc_id").alias("id"), text_key().alias("key"), "text")
     matched = near.select("doc_id", "text_key").distinct()
     texts = texts.join(matched, texts["id"].eqNullSafe(matched["doc_id"]) & (texts["key"] == matched["text_key"]),
                        "left_semi").select("id", "key", F.split(marked(F.col("text")), " ").alias("words")) \
         .dropDuplicates(["id", "key"])
-    both = near.join(texts, near["doc_id"].eqNullSafe(texts["id"]) & (near["text_key"] == texts["key"]))
+    shifts = F.array_distinct(F.flatten(F.transform("places", lambda place: F.transform(
+        place["at"], lambda at: at - place["item_at"]))))
+    both = near.join(texts, near["doc_id"].eqNullSafe(texts["id"]) & (near["text_key"] == texts["key"])) \
+        .withColumn("shift", F.explode(shifts))
+    # Of the places of a window, the one nearest to the shift that is tried.
+    both = both.withColumn("places", F.transform("places", lambda place: F.struct(place["item_at"].alias("item_at"), F.array_min(
+        F.transform(place["at"], lambda at: F.struct(F.abs(at - place["item_at"] - F.col("shift")), at.alias("at"))))["at"].alias("at"))))
     slots = bound(F.split("item_text", " "), lambda item_words: F.flatten(F.transform("places", lambda place: F.transform(
         F.sequence(F.lit(0), F.lit(window_words - 1)), lambda k: F.struct(
             (place["item_at"] + k).alias("slot"), F.get(item_words, place["item_at"] + k).alias("item_value"),
-            F.get(F.col("words"), place["at"] + k).alias("value"))))))
+            F.replace(F.get(F.col("words"), place["at"] + k), F.lit(NAME), F.lit("")).alias("value"))))))
     slots = F.array_distinct(F.filter(slots, lambda s: s["item_value"].rlike(f"^[{NAME}{NUMBER}{UNIT}]")))
     # A slot agrees if every slot with the same value in the item has the same value in the document.
     agreeing = F.filter("slots", lambda s: ~F.exists("slots", lambda other: (
         other["item_value"] == s["item_value"]) & (other["value"] != s["value"])))
     share = F.when(F.size("slots") > 0, F.size(agreeing) / F.size("slots")).otherwise(1.0)
     return both.withColumn("slots", slots).withColumn("slots", share).where(F.col("slots") >= least_slots) \
-        .select("doc_id", "text_key", "item_id", "windows", "slots")
+        .groupBy(*pair).agg(F.max(F.struct("windows", "slots")).alias("best")) \
+        .select("doc_id", "text_key", "item_id", "best.windows", "best.slots")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:

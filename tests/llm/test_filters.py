@@ -71,3 +71,14 @@ def test_items_are_found_with_other_names_and_numbers(spark):
     assert kept.columns == docs.columns and kept.count() == len(texts) - 2
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
     assert decontaminate.drop_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_items_are_found_among_like_windows_and_like_questions(spark):
+    numbers = "What comes next: 2, 4, 8, 16, 32, 64, 128?"
+    sheet = "Then Maria buys {} pens and {} books, so that Maria has {} things and {} coins left."
+    item = sheet.format(3, 4, 7, 3)
+    texts = [(1, f"{prose(20, 1)} {numbers} {prose(20, 2)}"), (2, f"{sheet.format(5, 5, 5, 9)} {item} {sheet.format(8, 8, 8, 1)}"),
+             (3, prose(50, 3)), (4, f"{prose(20, 4)} {item.replace('so that', 'so that in the very end')}")]
+    benchmark = spark.createDataFrame([(1, numbers), (2, item)], "item_id long, text string")
+    rows = decontaminate.benchmark_matches(documents(spark, texts), benchmark).collect()
+    assert {r["doc_id"]: r["item_ids"] for r in rows} == {1: [1], 2: [2], 3: [], 4: []}
