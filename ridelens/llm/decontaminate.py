@@ -3,9 +3,13 @@
 Text becomes a template: names, numbers and units turn into typed placeholders,
 all other words into lower case. Windows of the template that a document has in
 common with a benchmark item are found by a hash join. A document that has
-nearly all windows of an item in one place holds the item, if its slots agree: wherever the
-item repeats a value, the document repeats one too. A question about Ann with 5
-apples and one about Ben with 7 pears match; a chance likeness does not.
+nearly all windows of an item in one place holds the item, if its slots agree:
+wherever the item repeats a value, the document repeats one too. A question about
+Ann with 5 apples and one about Ben with 7 pears match; a chance likeness does not.
+
+Names are told by their capitals, which a copy in other letter case has elsewhere.
+So windows match too if their words are the same with names left as they are, and
+a window's first word may be a plain one, as "How" is in "Question: How many".
 
 An item with fewer words than a window is one window by itself and matches
 nothing longer. Null and empty texts match nothing. Repeated rows are judged
@@ -27,7 +31,7 @@ LEAST_WINDOWS = 0.8
 #: Share of an item's slots that have to agree.
 LEAST_SLOTS = 0.8
 #: Characters for private use that mark the slots of a template.
-NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
+NAME, NUMBER, UNIT, AFTER_MARKS = "\ue000", "\ue001", "\ue002", "\ue003"
 #: Units of measure and of money, as written after a number.
 UNITS = ("mm cm dm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres "
          "kilometer kilometers kilometre kilometres g kg mg t lb lbs oz gram grams kilogram kilograms ton tons "
@@ -50,7 +54,7 @@ def marked(text: Column) -> Column:
         (r"[.,:](?<=\p{Nd}.)(?=\p{Nd})", ""),
         (r"\p{Lu}(?<=[\p{L}\p{N},;:] .)", f"{NAME}$0"),
         (r"\p{Nd}+", f" {NUMBER}$0 "),
-        (rf"({NUMBER}\p{{Nd}}+ {{1,3}})((?i:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))", f"$1{UNIT}$2"),
+        (rf"({NUMBER}\p{{Nd}}+ {{1,3}}){NAME}?((?i:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))", f"$1{UNIT}$2"),
         (rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{NUMBER}{UNIT}]+", " "),
     ]
     for pattern, put in steps:
@@ -58,30 +62,48 @@ def marked(text: Column) -> Column:
     return F.trim(F.lower(text))
 
 
-def template(marked_text: Column) -> Column:
-    """The words of a marked text, with only the mark left of each slot."""
-    words = F.split(F.regexp_replace(marked_text, f"([{NAME}{NUMBER}{UNIT}])[^ ]*", "$1"), " ")
-    return F.filter(words, lambda word: word != "")
+def word_hashes(words: Column, names: bool) -> Column:
+    """A hash for each marked word: only the mark of a number or unit counts, and that of a name if ``names``."""
+    def hashed(word: Column) -> Column:
+        slot = (word >= (NAME if names else NUMBER)) & (word < AFTER_MARKS)
+        counted = F.when(slot, F.substring(word, 1, 1))
+        if not names:
+            counted = counted.when((word >= NAME) & (word < NUMBER), F.substring(word, 2, 1 << 30))
+        return F.xxhash64(counted.otherwise(word))
+
+    return F.transform(words, hashed)
+
+
+def window_hashes(marked_text: Column, size: int) -> Column:
+    """The hashes of the window that starts at each word; fewer words than ``size`` are one window.
+
+    A window has up to three: with names as slots, with names as words, and with only its first word as a word.
+    """
+    def hashed(both: Column) -> Column:
+        slots, plain = both["slots"], both["plain"]
+        starts = F.sequence(F.lit(0), F.greatest(F.size(slots) - size, F.lit(0)))
 
+        def forms(i: Column) -> Column:
+            rest = [F.get(slots, i + k) for k in range(1, size)]
+            return F.array_distinct(F.array(
+                F.xxhash64(F.get(slots, i), *rest), F.xxhash64(F.get(plain, i), *rest),
+                F.xxhash64(*[F.get(plain, i + k) for k in range(size)])))
 
-def window_hashes(words: Column, size: int) -> Column:
-    """The hash of the window that starts at each word; fewer words than ``size`` are one window."""
-    def hashed(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - size, F.lit(0)))
-        windows = F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(size)]))
-        return F.when(F.size(hashes) > 0, windows)
+        return F.transform(starts, forms)
 
-    return bound(F.transform(words, lambda word: F.xxhash64(word)), hashed)
+    return F.when(marked_text != "", bound(F.split(marked_text, " "), lambda words: bound(F.struct(
+        word_hashes(words, True).alias("slots"), word_hashes(words, False).alias("plain")), hashed)))
 
 
 def shared_windows(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
     """(doc_id, text_key, at, item_id, item_key, of, item_at): places where a document has a window of an item."""
-    known = written(items.select(
-        "item_id", "item_key", "of", F.posexplode(window_hashes(template(F.col("marked")), size)).alias("item_at", "window")),
-        "benchmark-windows")
+    known = written(items.select("item_id", "item_key", "of", F.posexplode(
+        window_hashes(F.col("marked"), size)).alias("item_at", "forms"))
+        .select("item_id", "item_key", "of", "item_at", F.explode("forms").alias("window")), "benchmark-windows")
     hashes = written(known.select(F.col("window").alias("known")).distinct(), "benchmark-hashes")
     windows = docs.select("doc_id", text_key().alias("text_key"), F.posexplode(
-        window_hashes(template(marked(F.col("text"))), size)).alias("at", "window"))
+        window_hashes(marked(F.col("text")), size)).alias("at", "forms")) \
+        .select("doc_id", "text_key", "at", F.explode("forms").alias("window"))
     found = windows.join(hashes, F.col("window") == F.col("known"), "left_semi")
     return found.join(known, "window").select("doc_id", "text_key", "at", "item_id", "item_key", "of", "item_at")
 

@@ -82,3 +82,13 @@ def test_items_are_found_among_like_windows_and_like_questions(spark):
     benchmark = spark.createDataFrame([(1, numbers), (2, item)], "item_id long, text string")
     rows = decontaminate.benchmark_matches(documents(spark, texts), benchmark).collect()
     assert {r["doc_id"]: r["item_ids"] for r in rows} == {1: [1], 2: [2], 3: [], 4: []}
+
+
+def test_items_are_found_in_other_letter_case(spark):
+    named = "On Monday Alice met Robert and Susan near Lake Como, where Alice gave Robert 5 km of rope."
+    short, other = "How many legs does a spider have?", "How many apples does Ann have?"
+    texts = [(1, f"{prose(9, 1)} {named.lower()}"), (2, f"{prose(9, 2)} {named.upper()}"), (3, f"Question: {short}"),
+             (4, f"Question: {other.replace('Ann', 'Ben')}"), (5, prose(50, 3))]
+    benchmark = spark.createDataFrame([(1, named), (2, short), (3, other)], "item_id long, text string")
+    rows = decontaminate.benchmark_matches(documents(spark, texts), benchmark).collect()
+    assert {r["doc_id"]: r["item_ids"] for r in rows} == {1: [1], 2: [1], 3: [2], 4: [3], 5: []}
