@@ -15,6 +15,9 @@ several such strings goes once. The result is exact up to 64-bit hashes.
    interleave symbol by symbol, which never sorts the suffixes of all shards
    again. Once ``length`` bytes are refined, each interval of the merged order is
    one repeated string, and its first place stays.
+4. A passage that stands in very many documents has other text around it in each,
+   so its anchors have more runs than one task can hold. Their strings are compared
+   one by one, by a hash of each, which Spark can spread over any number of tasks.
 
 Null texts are empty. Documents without a doc_id come last. Documents that share
 a doc_id but not their text are ordered by a hash of the text; repeated rows are
@@ -32,7 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.tables import same_row, slices, text_bytes, text_key, written
+from ridelens.llm.tables import same_row, slices, spans_of, text_bytes, text_key, written
 
 #: Bytes of a repeated string.
 LENGTH = 100
@@ -43,6 +46,8 @@ PIECE = 18
 #: Runs whose texts are merged at once, about, and bytes of text in each shard. Small merges stay in a CPU's cache.
 MERGE_RUNS = 5_000
 SHARD_BYTES = 64 << 10
+#: Runs with one anchor that are still merged in one task.
+MOST_RUNS = 2 * MERGE_RUNS
 #: Low bits of a hash that hold its position while anchors are chosen.
 PLACE_BITS = 24
 
@@ -214,15 +219,19 @@ def repeated_in_contexts(contexts: list[bytes], leads: np.ndarray, length: int)
     return which[piece[again]], (first[piece] + inside)[again]
 
 
-def _compared(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, text_key, start, end): what repeats in runs with equal anchors but different surroundings."""
+def _contexts(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """(anchor, doc_id, text_key, start, lead, text): the bytes of each run."""
     asked = runs.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")) \
         .agg(F.collect_set(F.struct("anchor", "start", "size", "lead")).alias("runs"))
     rows = docs.select("doc_id", text_key().alias("text_key"), F.col("text").cast("binary").alias("text"))
-    cut = rows.join(asked, same_row(rows, asked)).select("doc_id", "text_key", "text", F.explode("runs").alias("run")) \
+    return rows.join(asked, same_row(rows, asked)).select("doc_id", "text_key", "text", F.explode("runs").alias("run")) \
         .select("run.anchor", "doc_id", "text_key", "run.start", "run.lead",
                 F.substring("text", F.col("run.start") + 1, F.col("run.size") + length - 1).alias("text"))
 
+
+def _merged(contexts: DataFrame, length: int) -> DataFrame:
+    """(doc_id, text_key, start, end): what repeats in runs with equal anchors but different surroundings."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "anchor", MERGE_RUNS):
             rows = rows.sort_values(["doc_id", "text_key", "start"], na_position="last") \
@@ -237,10 +246,34 @@ def _compared(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                 pa.array((begun + start[new]).astype(np.int32)), pa.array((begun + start[last] + length).astype(np.int32)),
             ], ["doc_id", "text_key", "start", "end"])
 
-    return cut.repartition("anchor").sortWithinPartitions("anchor") \
+    return contexts.repartition("anchor").sortWithinPartitions("anchor") \
         .mapInArrow(compare, "doc_id long, text_key long, start int, end int")
 
 
+def _compared_singly(contexts: DataFrame, length: int) -> DataFrame:
+    """The same for anchors with any number of runs: a row for each string that an earlier one equals."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 20):
+                texts = part.column("text").to_pylist()
+                counts = np.array([len(text) - length + 1 for text in texts])
+                hashes = np.fromiter((xxhash.xxh3_64_intdigest(text[i:i + length]) for text, count in zip(
+                    texts, counts.tolist()) for i in range(count)), np.uint64, counts.sum())
+                rows = pa.array(np.repeat(np.arange(len(texts)), counts))
+                starts = spans_of(part.column("start").to_numpy(), counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), *(part.column(c).take(rows) for c in ("doc_id", "text_key")),
+                     pa.array(starts.astype(np.int32))], ["string", "doc_id", "text_key", "start"])
+
+    strings = contexts.mapInArrow(each, "string long, doc_id long, text_key long, start int")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
+    # Written, so that Spark can split the rows of a very common string when it joins them.
+    firsts = written(strings.groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                     .where("first <> last").select(F.col("string").alias("known"), "first"), "repeated-strings")
+    return strings.join(firsts, F.col("string") == F.col("known")).where(place != F.col("first")) \
+        .select("doc_id", "text_key", "start", (F.col("start") + length).alias("end"))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, about: int) -> Iterator[pd.DataFrame]:
     """Rows sorted by ``key``, in tables of ``about`` so many rows that never cut a group."""
     held = []
@@ -261,25 +294,29 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, about: int) -> Ite
         yield pd.concat(held, ignore_index=True)
 
 
-def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int = LENGTH, most_runs: int = MOST_RUNS) -> DataFrame:
     """(doc_id, text_key, start, end) of byte ranges that repeat earlier ones; they may overlap."""
     alike = Window.partitionBy("anchor", "context").orderBy(F.col("doc_id").asc_nulls_last(), "text_key", "start")
     anchored = Window.partitionBy("anchor")
     runs = _runs(docs, length).repartition("anchor") \
         .withColumn("first", F.rank().over(alike) == 1) \
         .withColumn("mixed", F.min("context").over(anchored) != F.max("context").over(anchored)) \
+        .withColumn("crowded", F.count(F.when(F.col("first"), F.col("context"))).over(anchored) > most_runs) \
         .where("context is null or not first or mixed")
     runs = written(runs.drop("mixed"), "repeated-runs")
     known = runs.where("context is null or not first").select(
         "doc_id", "text_key", "start",
         (F.col("start") + F.col("size") + F.when(F.col("context").isNull(), 0).otherwise(length - 1)).alias("end"))
-    return known.union(_compared(docs, runs.where("context is not null and first"), length))
+    unlike = runs.where("context is not null and first")
+    found = known.union(_merged(_contexts(docs, unlike.where("not crowded"), length), length))
+    crowded = unlike.where("crowded")
+    return found if crowded.isEmpty() else found.union(_compared_singly(_contexts(docs, crowded, length), length))
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, most_runs: int = MOST_RUNS) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans) per row: the bytes that stay, the size of the
     text, the bytes removed and the runs that they form."""
-    covered = repeated_ranges(docs, length).groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")) \
+    covered = repeated_ranges(docs, length, most_runs).groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")) \
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
     rows = docs.select("doc_id", text_key().alias("text_key"), "text")
     rows = rows.join(covered, same_row(rows, covered), "left")

@@ -38,6 +38,14 @@ def test_repeated_bytes_equal_a_plain_search(spark):
     assert {r["doc_id"]: r["n_bytes"] for r in rows} == {i: len((t or "").encode()) for i, t in texts}
 
 
+def test_passages_with_more_runs_than_a_task_holds_equal_a_plain_search(spark):
+    shared = prose(40, 100)
+    texts = [(i, f"{prose(20, i)} {shared[i % 7:]} {prose(20, i + 1000)}") for i in range(60)] + [(60, "ab" * 300)]
+    for most_runs in (0, 20):
+        rows = repeated_bytes.remove_repeated_bytes(documents(spark, texts), most_runs=most_runs).collect()
+        assert {r["doc_id"]: (bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in rows} == plain_removal(texts, 100)
+
+
 def test_intervals_are_equal_strings():
     rng = np.random.default_rng(5)
     shards = [rng.integers(97, 99, size).astype(np.uint8) for size in (300, 1, 50, 400)]
