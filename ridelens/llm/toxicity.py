@@ -33,6 +33,9 @@ from ridelens.llm.tables import slices, text_bytes, written
 
 #: Labelled texts on which the word weights are fitted, at most.
 TRAINING_ROWS = 20_000
+#: Smallest hashes kept of a text, and the share that near copies have in common; two thirds mean texts half alike.
+SKETCH_HASHES = 16
+COPY_SHARE = 2 / 3
 #: Telling words and beginnings that are kept, at most, the surest first.
 FEATURES_KEPT = 50_000
 #: Lengths of the beginnings that are looked at.
@@ -162,32 +165,55 @@ def features(word: str) -> list[str]:
 
 
 def sampled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) of a bounded number of labelled rows, the same ones in each run."""
+    """(doc_id, text, toxic) of a bounded number of labelled rows, the same ones in each run."""
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic") \
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(TRAINING_ROWS)
     chosen = written(chosen, "toxicity-sample").withColumnsRenamed({"doc_id": "id"})
     # The sample has a fixed bound, so it fits every task.
     joined = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["id"])
-    return written(joined.select("text", F.col("toxic").cast("int").alias("toxic")), "toxicity-texts")
+    return written(joined.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")), "toxicity-texts")
+
+
+def text_sketch(text: str | None) -> list[int]:
+    """The smallest hashes of three neighbouring words, in order; a shorter text has one of its own."""
+    words = (text or "").split()
+    runs = zip(words, words[1:], words[2:]) if len(words) > 2 else [words]
+    return [x - (1 << 63) for x in sorted({xxhash.xxh3_64_intdigest(" ".join(run)) for run in runs})[:SKETCH_HASHES]]
+
+
+def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by kind and label, without those much like an earlier one of the same kind and label."""
+    last, kept = None, []
+    for batch in batches:
+        chosen = []
+        for i, (kind, toxic, sketch) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("kind", "toxic", "sketch")))):
+            if (kind, toxic) != last:
+                last, kept = (kind, toxic), []
+            own = set(sketch)
+            if all(len(own & other) < COPY_SHARE * max(len(own), len(other)) for other in kept):
+                kept.append(own)
+                chosen.append(i)
+        yield batch.take(pa.array(chosen, pa.int64())).select(["toxic", "features"])
 
 
 def word_weights(texts: DataFrame, costs: list[list[float]]) -> tuple[dict[str, float], float]:
     """How sure each telling word or beginning makes it that a text is toxic, and the share of toxic texts."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Near copies mostly agree in the smallest hash of three neighbouring words."""
+        """Near copies mostly agree in their smallest hash, their kind; the others tell whether they are copies."""
         reader = WordReader(costs)
         for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                words = (text or "").split()
-                kind = min((xxhash.xxh3_64_intdigest(" ".join(x)) for x in zip(words, words[1:], words[2:])), default=0)
+            for doc_id, text, toxic in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "toxic"))):
+                hashes = text_sketch(text)
                 found = {x for word in reader.words(text) for x in features(word)}
                 yield pa.RecordBatch.from_pydict(
-                    {"kind": pa.array([kind - (1 << 63)], pa.int64()), "toxic": pa.array([toxic], pa.int32()),
+                    {"kind": pa.array(hashes[:1], pa.int64()), "toxic": pa.array([toxic], pa.int32()),
+                     "doc_id": pa.array([doc_id], pa.int64()), "sketch": pa.array([hashes], pa.list_(pa.int64())),
                      "features": pa.array([list(found)], pa.list_(pa.string()))})
 
-    seen = written(texts.mapInArrow(sketch, "kind long, toxic int, features array<string>")
-                   .dropDuplicates(["kind", "toxic"]), "toxicity-words")
+    sketched = texts.mapInArrow(sketch, "kind long, toxic int, doc_id long, sketch array<long>, features array<string>")
+    seen = written(sketched.repartition("kind", "toxic").sortWithinPartitions("kind", "toxic", "doc_id", "sketch")
+                   .mapInArrow(without_copies, "toxic int, features array<string>"), "toxicity-words")
     row = seen.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).first()
     if not row["all"] or not row["toxic"] or row["toxic"] == row["all"]:
         return {}, (row["toxic"] or 0) / max(row["all"], 1)

@@ -6,6 +6,7 @@ import fnmatch
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from ridelens.llm import decontaminate, toxicity, url_filter
 from tests.llm.texts import documents, odd_texts, prose
@@ -92,3 +93,14 @@ def test_items_are_found_in_other_letter_case(spark):
     benchmark = spark.createDataFrame([(1, named), (2, short), (3, other)], "item_id long, text string")
     rows = decontaminate.benchmark_matches(documents(spark, texts), benchmark).collect()
     assert {r["doc_id"]: r["item_ids"] for r in rows} == {1: [1], 2: [1], 3: [2], 4: [3], 5: []}
+
+
+def test_only_near_copies_count_once_in_training():
+    shared = prose(12, 1)
+    texts = [f"{shared} {prose(60, 2)}", f"{shared} {prose(60, 2)} again", f"{shared} {prose(60, 3)}", "one", "two words", "one"]
+    rows = sorted((0, 1, i, toxicity.text_sketch(text), [str(i)]) for i, text in enumerate(texts))
+    names = ["kind", "toxic", "doc_id", "sketch", "features"]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in part]) for part in (rows[:2], rows[2:])]
+    kept = [x for batch in toxicity.without_copies(iter(batches)) for x in batch.column("features").to_pylist()]
+    assert kept == [["0"], ["2"], ["3"], ["4"]]
+    assert toxicity.text_sketch("one") != toxicity.text_sketch("two words")
