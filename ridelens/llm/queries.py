@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm import (
-    byte_bpe, decontaminate, line_dedup, repeated_bytes, sentence_spans, simhash, toxicity, training_order, url_filter,
-    vector_links,
+    byte_bpe, centroids, decontaminate, licenses, line_dedup, repeated_bytes, sentence_spans, simhash, source_divergence,
+    toxicity, training_order, url_filter, vector_links,
 )
 from ridelens.llm.tables import read
 
@@ -28,6 +28,9 @@ LEAST_COSINE = 0.93
 #: Score from which a text counts as toxic.
 TOXIC_SCORE = 0.7
 
+#: Clusters of vectors, rounds in which their centroids move, and what picks the first ones.
+CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED = 40, 5, 2
+
 
 def vocabulary_file() -> str:
     """The rank file of the byte-level vocabulary for many languages, in the folder TOKENIZER_DIR."""
@@ -96,3 +99,23 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without sentences that stand in a run of sentences found earlier."""
     return sentence_spans.remove_repeated_spans(read(spark, data_dir, "documents"))
+
+
+def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector with its cluster, its squared distance to the centroid and a digest of that centroid."""
+    clusters = centroids.centroid_clusters(read(spark, data_dir, "embeddings"), CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED)
+    return clusters.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256).alias("centroid_sha256"))
+
+
+def audit_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each source apart."""
+    return source_divergence.audit_sources(read(spark, data_dir, "documents"))
+
+
+def scan_for_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the licenses that it names or whose notices it holds."""
+    found = licenses.scan_licenses(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", F.col("n_named").alias("n_base"), "first_word", "last_word",
+                        F.array_join("named_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
