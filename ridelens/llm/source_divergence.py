@@ -115,8 +115,10 @@ def source_distances(terms: DataFrame, groups: DataFrame) -> DataFrame:
     """(lang, place_a, place_b, value) for pairs of sources, numbered by ``place``, in languages with terms."""
     sides = groups.where("terms > 0").groupBy("lang", "terms", F.floor(F.col("place") / TILE).cast("int").alias("tile")) \
         .agg(F.sort_array(F.collect_list(F.struct("place", "source", "total"))).alias("sources"))
-    tiles = sides.withColumnsRenamed({"tile": "tile_a", "sources": "sources_a"}).join(
-        sides.withColumnsRenamed({"tile": "tile_b", "sources": "sources_b"}), ["lang", "terms"]).where("tile_a <= tile_b")
+    # Written, so that Spark knows the size: if small, the terms of a common language stay spread over all tasks.
+    tiles = written(sides.withColumnsRenamed({"tile": "tile_a", "sources": "sources_a"}).join(
+        sides.withColumnsRenamed({"tile": "tile_b", "sources": "sources_b"}), ["lang", "terms"]).where("tile_a <= tile_b"),
+        "source-tiles")
 
     def levels(sources: str) -> Column:
         return F.transform(sources, lambda s: F.coalesce(F.try_element_at(F.col("counts"), s["source"]), F.lit(0)))
