@@ -12,49 +12,30 @@ from pyspark.sql import functions as F
 from ridelens.functions.numeric import col_
 
 DATE_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\z"
-TIME_PATTERN = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+TIME_PATTERN = r"^([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\z"
 
 
 def parse_date(c: str | Column) -> Column:
     """Year-month-day with 1-2 digit month and day; anything else is NULL."""
     text = col_(c)
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-M-d"))
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
 def parse_time(c: str | Column) -> Column:
     """Hour 0-23, minute and second 0-59 (1-2 digits each), as ``HH:mm:ss``."""
     text = col_(c)
-    h = F.regexp_extract(text, TIME_PATTERN, 1)
-    m = F.regexp_extract(text, TIME_PATTERN, 2)
-    s = F.regexp_extract(text, TIME_PATTERN, 3)
-    valid = (
-        text.rlike(TIME_PATTERN)
-        & (h.cast("int") <= 23)
-        & (m.cast("int") <= 59)
-        & (s.cast("int") <= 59)
-    )
-    return F.when(
-        valid,
-        F.format_string("%02d:%02d:%02d", h.cast("int"), m.cast("int"), s.cast("int")),
-    )
+    padded = F.regexp_replace(text, r"\b(\d)\b", "0$1")
+    return F.when(text.rlike(TIME_PATTERN), padded)
 
 
 def combine_datetime(date_col: str | Column, time_col: str | Column) -> Column:
     """Timestamp without zone from a parsed date and an ``HH:mm:ss`` time.
 
     NULL when either part is NULL. Expects the outputs of ``parse_date`` and
-    ``parse_time``, whose parts are always in range.
+    ``parse_time``, whose parts are always in range. Each stands here once, as
+    Spark would parse it again for every further mention.
     """
-    d, t = col_(date_col), col_(time_col)
-    return F.when(
-        d.isNotNull() & t.isNotNull(),
-        F.make_timestamp_ntz(
-            F.year(d), F.month(d), F.dayofmonth(d),
-            F.substring(t, 1, 2).cast("int"),
-            F.substring(t, 4, 2).cast("int"),
-            F.substring(t, 7, 2).cast("int"),
-        ),
-    )
+    return F.concat(col_(date_col).cast("string"), F.lit(" "), col_(time_col)).cast("timestamp_ntz")
 
 
 def booking_timestamp(date_text: str | Column, time_text: str | Column) -> Column:

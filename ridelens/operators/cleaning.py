@@ -1,8 +1,7 @@
 """The cleaning job: fill, parse and encode deduplicated booking records.
 
-All fill values come from one aggregate over the deduplicated records. That
-aggregate runs as a scalar subquery, so its single row reaches every task as a
-constant: there is no join and nothing passes through the driver.
+All fill values come from one aggregate over the deduplicated records. Its
+single row becomes constants of the plan, so no join is needed.
 """
 
 from __future__ import annotations
@@ -27,22 +26,24 @@ from ridelens.schema import (
 from ridelens.functions.scalars import one_value
 
 
+#: Columns whose missing values are filled with a figure of the whole table.
+FITTED_COLUMNS = [*MEASURE_COLUMNS, "payment_method"]
+
+
 def null_nans(df: DataFrame, cols: Sequence[str] = RAW_DOUBLE_COLUMNS) -> DataFrame:
     """Treat NaN in the numeric columns as missing."""
     return df.withColumns({c: nan_to_null(c) for c in cols})
 
 
-def fill_statistics(df: DataFrame, measures: Sequence[str] = MEASURE_COLUMNS,
-                    mode_col: str = "payment_method") -> DataFrame:
-    """One row: the mean of each measure and the modal value of ``mode_col``.
+def fill_statistics(df: DataFrame, cols: Sequence[str] = FITTED_COLUMNS) -> DataFrame:
+    """One row: the mean of each measure and the modal value of each other column.
 
     Means skip missing values and NaN; the mode skips missing values and takes
     the smallest value on a tie.
     """
-    return df.agg(
-        *[exact_mean(nan_to_null(c)).alias(c) for c in measures],
-        F.mode(F.col(mode_col), True).alias(mode_col),
-    )
+    return df.agg(*[
+        (exact_mean(nan_to_null(c)) if c in MEASURE_COLUMNS else F.mode(F.col(c), True)).alias(c) for c in cols
+    ])
 
 
 def _as_scalar(stats: DataFrame) -> Column:
@@ -85,7 +86,7 @@ def parse_datetimes(df: DataFrame) -> DataFrame:
 
 def code_dictionaries(category_codes: DataFrame,
                       cols: Sequence[str] = CATEGORICAL_COLUMNS) -> Column:
-    """A struct of one label -> code map per column, as a scalar subquery.
+    """A struct of one label -> code map per column, as constants.
 
     The dictionaries are a fixed table of a few dozen rows, so each map is a
     small constant; copies of a (column, label) pair count once.
@@ -111,19 +112,26 @@ def encode_categories(df: DataFrame, category_codes: DataFrame,
     return df.withColumns({f"{c}_code": F.try_element_at(maps[c], F.col(c)) for c in cols})
 
 
-def clean_rides(deduped: DataFrame, category_codes: DataFrame) -> DataFrame:
-    """Fill, parse and encode deduplicated records into the cleaned table.
+def fill_and_parse(deduped: DataFrame, fitted: Sequence[str] = FITTED_COLUMNS) -> DataFrame:
+    """Fill the gaps of deduplicated records and parse their dates and times.
 
     The means and the payment mode are fitted once over ``deduped``, before
-    any filtering, so every report sees the same fill values.
+    any filtering, so every report sees the same fill values. Columns left out
+    of ``fitted`` keep their gaps: a report needs no figures for columns that it
+    does not read.
     """
-    stats = _as_scalar(fill_statistics(deduped))
-    out = impute_mean(deduped, MEASURE_COLUMNS, stats)
-    out = fill_flags(out)
-    out = impute_mode(out, "payment_method", stats)
-    out = fill_reasons(out)
-    out = parse_datetimes(out)
-    out = encode_categories(out, category_codes)
+    out = deduped
+    if fitted:
+        stats = _as_scalar(fill_statistics(deduped, fitted))
+        out = impute_mean(out, [c for c in MEASURE_COLUMNS if c in fitted], stats)
+        if "payment_method" in fitted:
+            out = impute_mode(out, "payment_method", stats)
+    return parse_datetimes(fill_reasons(fill_flags(out)))
+
+
+def clean_rides(deduped: DataFrame, category_codes: DataFrame) -> DataFrame:
+    """Fill, parse and encode deduplicated records into the cleaned table."""
+    out = encode_categories(fill_and_parse(deduped), category_codes)
     return out.select(*CLEAN_SCHEMA.fieldNames())
 
 

@@ -10,6 +10,14 @@ from ridelens.functions.numeric import safe_div
 from ridelens.operators.cleaning import CLEAN_BOOKINGS_SQL
 from ridelens.schema import COMMISSION_RATE
 
+#: The cleaned columns that each metric is worked out from.
+METRIC_SOURCES = {
+    "commission": ["booking_value"],
+    "fare_per_km": ["booking_value", "ride_distance"],
+    "speed_efficiency": ["ride_distance", "avg_vtat"],
+    "wait_ratio": ["avg_ctat", "avg_vtat"],
+}
+
 
 def calendar_features(df: DataFrame, ts: str = "booking_ts") -> DataFrame:
     """Pickup hour 0-23 and full English weekday and month names."""

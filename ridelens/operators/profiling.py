@@ -70,7 +70,7 @@ def profile_describe(df: DataFrame, cols: Sequence[str] = RAW_DOUBLE_COLUMNS) ->
     cols = list(cols)
     clean = df.select(*[nan_to_null(c).alias(c) for c in cols])
     moments = clean.agg(*[
-        F.struct(F.count(c).alias("count"), F.avg(c).alias("mean"),
+        F.struct(F.nullif(F.count(c), F.lit(0)).alias("count"), F.avg(c).alias("mean"),
                  F.stddev_samp(c).alias("stddev"), F.min(c).alias("min"),
                  F.max(c).alias("max")).alias(c)
         for c in cols

@@ -43,7 +43,8 @@ def ride_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six label codes per booking."""
-    return load_clean(spark, data_dir).select(
+    filled = cleaning.fill_and_parse(load_deduped(spark, data_dir), ["payment_method"])
+    return cleaning.encode_categories(filled, tables.category_codes(spark, data_dir)).select(
         "booking_id", *[f"{c}_code" for c in cleaning.CATEGORICAL_COLUMNS]
     )
 
@@ -172,7 +173,7 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.flag_counts(load_clean(spark, data_dir))
+    return profiling.flag_counts(cleaning.fill_flags(load_deduped(spark, data_dir)))
 
 
 def corr_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,83 +183,211 @@ def corr_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reports over rides -----------------------------------------------------------
 
 
-def _over_rides(report):
+def _over_rides(report, *columns: str):
+    """A job that runs a report on the rides; they have only ``columns``, or all if none are named."""
+
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report(load_rides(spark, data_dir))
+        return report(load_rides(spark, data_dir, *columns))
 
     job.__name__ = report.__name__
     job.__doc__ = report.__doc__
     return job
 
 
-status_distribution = _over_rides(fleet.status_distribution)
-vehicle_stats = _over_rides(fleet.vehicle_stats)
-vehicle_profitability = _over_rides(fleet.vehicle_profitability)
-vehicle_class_yield = _over_rides(fleet.vehicle_class_yield)
-
-daily_volume = _over_rides(timeseries.daily_volume)
-monthly_avg_fare = _over_rides(timeseries.monthly_avg_fare)
-hourly_demand = _over_rides(timeseries.hourly_demand)
-hourly_efficiency = _over_rides(timeseries.hourly_efficiency)
-daily_kpis = _over_rides(timeseries.daily_kpis)
-seasonal_revenue = _over_rides(timeseries.seasonal_revenue)
-peak_demand_lift = _over_rides(timeseries.peak_demand_lift)
-
-cancellation_impact = _over_rides(cancellations.cancellation_impact)
-median_cancelled_wait = _over_rides(cancellations.median_cancelled_wait)
-cancel_rate_by_wait = _over_rides(cancellations.cancel_rate_by_wait)
-wait_category_impact = _over_rides(cancellations.wait_category_impact)
-journey_funnel = _over_rides(cancellations.journey_funnel)
-cancellation_loss_share = _over_rides(cancellations.cancellation_loss_share)
-wait_threshold_effect = _over_rides(cancellations.wait_threshold_effect)
-top_customer_cancel_reasons = _over_rides(cancellations.top_customer_cancel_reasons)
-top_driver_cancel_reasons = _over_rides(cancellations.top_driver_cancel_reasons)
-
-driver_efficiency = _over_rides(drivers.driver_efficiency)
-top_bottom_drivers = _over_rides(drivers.top_bottom_drivers)
-top_performing_drivers = _over_rides(drivers.top_performing_drivers)
-driver_cancellations_by_hour = _over_rides(drivers.driver_cancellations_by_hour)
-driver_churn_risk = _over_rides(drivers.driver_churn_risk)
-
-customer_value = _over_rides(customers.customer_value)
-spend_segment_counts = _over_rides(customers.spend_segment_counts)
-customer_lifetime_value = _over_rides(customers.customer_lifetime_value)
-customer_tiers = _over_rides(customers.customer_tiers)
-tier_crosstab = _over_rides(customers.tier_crosstab)
+status_distribution = _over_rides(fleet.status_distribution, "booking_status")
+vehicle_stats = _over_rides(
+    fleet.vehicle_stats,
+    "vehicle_type", "booking_id", "booking_value", "ride_distance", "driver_rating", "wait_ratio",
+)
+vehicle_profitability = _over_rides(
+    fleet.vehicle_profitability,
+    "vehicle_type", "commission", "booking_value", "speed_efficiency", "ride_distance", "booking_id",
+)
+vehicle_class_yield = _over_rides(
+    fleet.vehicle_class_yield,
+    "vehicle_type", "booking_value", "ride_distance", "commission", "booking_id",
+)
+
+daily_volume = _over_rides(timeseries.daily_volume, "booking_date", "booking_id", "booking_status")
+monthly_avg_fare = _over_rides(timeseries.monthly_avg_fare, "booking_date", "booking_value")
+hourly_demand = _over_rides(timeseries.hourly_demand, "pickup_hour")
+hourly_efficiency = _over_rides(timeseries.hourly_efficiency, "pickup_hour", "speed_efficiency")
+daily_kpis = _over_rides(
+    timeseries.daily_kpis,
+    "booking_date", "booking_status", "booking_value", "avg_ctat", "driver_rating",
+)
+seasonal_revenue = _over_rides(
+    timeseries.seasonal_revenue,
+    "booking_date", "booking_id", "booking_status", "booking_value",
+)
+peak_demand_lift = _over_rides(timeseries.peak_demand_lift, "pickup_hour")
+
+cancellation_impact = _over_rides(
+    cancellations.cancellation_impact,
+    "booking_status", "booking_value", "commission",
+)
+median_cancelled_wait = _over_rides(cancellations.median_cancelled_wait, "booking_status", "avg_ctat")
+cancel_rate_by_wait = _over_rides(cancellations.cancel_rate_by_wait, "avg_ctat", "booking_status")
+wait_category_impact = _over_rides(
+    cancellations.wait_category_impact,
+    "avg_ctat", "booking_id", "cancelled_by_customer", "customer_rating",
+)
+journey_funnel = _over_rides(
+    cancellations.journey_funnel,
+    "booking_status", "cancelled_by_customer", "cancelled_by_driver", "incomplete_ride",
+)
+cancellation_loss_share = _over_rides(
+    cancellations.cancellation_loss_share,
+    "booking_status", "booking_value",
+)
+wait_threshold_effect = _over_rides(
+    cancellations.wait_threshold_effect,
+    "avg_ctat", "booking_status", "driver_rating", "customer_rating",
+)
+top_customer_cancel_reasons = _over_rides(cancellations.top_customer_cancel_reasons, "customer_cancel_reason")
+top_driver_cancel_reasons = _over_rides(cancellations.top_driver_cancel_reasons, "driver_cancel_reason")
+
+driver_efficiency = _over_rides(
+    drivers.driver_efficiency,
+    "driver_id", "speed_efficiency", "driver_rating", "booking_id", "booking_value",
+)
+top_bottom_drivers = _over_rides(
+    drivers.top_bottom_drivers,
+    "driver_id", "speed_efficiency", "driver_rating", "booking_id", "booking_value",
+)
+top_performing_drivers = _over_rides(
+    drivers.top_performing_drivers,
+    "driver_id", "speed_efficiency", "driver_rating", "booking_id", "booking_value",
+)
+driver_cancellations_by_hour = _over_rides(
+    drivers.driver_cancellations_by_hour,
+    "driver_id", "pickup_hour", "booking_status",
+)
+driver_churn_risk = _over_rides(drivers.driver_churn_risk, "driver_id", "booking_date", "booking_status")
+
+customer_value = _over_rides(
+    customers.customer_value,
+    "customer_id", "booking_id", "booking_value", "cancelled_by_customer", "customer_rating",
+)
+spend_segment_counts = _over_rides(
+    customers.spend_segment_counts,
+    "customer_id", "booking_id", "booking_value", "cancelled_by_customer", "customer_rating",
+)
+customer_lifetime_value = _over_rides(
+    customers.customer_lifetime_value,
+    "customer_id", "booking_id", "booking_value", "cancelled_by_customer", "customer_rating",
+    "payment_method",
+)
+customer_tiers = _over_rides(
+    customers.customer_tiers,
+    "customer_id", "booking_id", "booking_value", "cancelled_by_customer", "customer_rating",
+    "payment_method",
+)
+tier_crosstab = _over_rides(
+    customers.tier_crosstab,
+    "customer_id", "booking_id", "booking_value", "cancelled_by_customer", "customer_rating",
+    "payment_method",
+)
 high_value_rides = _over_rides(customers.high_value_rides)
-high_value_vehicle_share = _over_rides(customers.high_value_vehicle_share)
-payment_preferences = _over_rides(customers.payment_preferences)
-tier_revenue_share = _over_rides(customers.tier_revenue_share)
-declining_high_value_customers = _over_rides(customers.declining_high_value_customers)
-
-top_pickup_locations = _over_rides(locations.top_pickup_locations)
-top_drop_locations = _over_rides(locations.top_drop_locations)
-top_routes = _over_rides(locations.top_routes)
-top_wait_locations = _over_rides(locations.top_wait_locations)
-zone_wait_gap = _over_rides(locations.zone_wait_gap)
-route_revenue_share = _over_rides(locations.route_revenue_share)
-airport_route_earnings = _over_rides(locations.airport_route_earnings)
-
-corr_features = _over_rides(statistics.corr_features)
-corr_efficiency = _over_rides(statistics.corr_efficiency)
-fare_distance_regression = _over_rides(statistics.fare_distance_regression)
-wait_box_by_status = _over_rides(statistics.wait_box_by_status)
-efficiency_box_by_vehicle = _over_rides(statistics.efficiency_box_by_vehicle)
-rating_histograms = _over_rides(statistics.rating_histograms)
-rating_hexbin = _over_rides(statistics.rating_hexbin)
-efficiency_rating_density = _over_rides(statistics.efficiency_rating_density)
-clip_outliers = _over_rides(statistics.clip_outliers)
-
-approx_distinct_riders_by_zone = _over_rides(approximate.approx_distinct_riders_by_zone)
-approx_fare_quantiles_by_vehicle = _over_rides(approximate.approx_fare_quantiles_by_vehicle)
-frequent_routes_approx = _over_rides(approximate.frequent_routes)
-
-fare_model = _over_rides(models.fare_model)
-
-customer_retention_cohorts = _over_rides(outlook.customer_retention_cohorts)
-surge_pricing_effect = _over_rides(outlook.surge_pricing_effect)
-cancellation_recovery = _over_rides(outlook.cancellation_recovery)
-wait_reduction_what_if = _over_rides(outlook.wait_reduction_what_if)
+high_value_vehicle_share = _over_rides(
+    customers.high_value_vehicle_share,
+    "customer_id", "booking_id", "booking_value", "cancelled_by_customer", "customer_rating",
+    "vehicle_type", "booking_status",
+)
+payment_preferences = _over_rides(
+    customers.payment_preferences,
+    "customer_id", "booking_id", "booking_value", "cancelled_by_customer", "customer_rating",
+    "payment_method",
+)
+tier_revenue_share = _over_rides(
+    customers.tier_revenue_share,
+    "customer_id", "booking_id", "booking_value", "cancelled_by_customer", "customer_rating",
+    "payment_method",
+)
+declining_high_value_customers = _over_rides(
+    customers.declining_high_value_customers,
+    "booking_date", "customer_id", "booking_id", "booking_value", "cancelled_by_customer",
+    "customer_rating",
+)
+
+top_pickup_locations = _over_rides(
+    locations.top_pickup_locations,
+    "pickup_location", "booking_id", "customer_id", "booking_value", "wait_ratio",
+)
+top_drop_locations = _over_rides(
+    locations.top_drop_locations,
+    "drop_location", "booking_id", "customer_id", "booking_value", "wait_ratio",
+)
+top_routes = _over_rides(
+    locations.top_routes,
+    "pickup_location", "drop_location", "booking_id", "booking_value", "commission", "ride_distance",
+)
+top_wait_locations = _over_rides(locations.top_wait_locations, "pickup_location", "avg_ctat", "booking_id")
+zone_wait_gap = _over_rides(locations.zone_wait_gap, "avg_ctat", "pickup_location")
+route_revenue_share = _over_rides(
+    locations.route_revenue_share,
+    "booking_status", "booking_value", "pickup_location", "drop_location",
+)
+airport_route_earnings = _over_rides(
+    locations.airport_route_earnings,
+    "booking_status", "pickup_location", "drop_location", "booking_value", "commission", "ride_distance",
+)
+
+corr_features = _over_rides(
+    statistics.corr_features,
+    "avg_vtat", "avg_ctat", "booking_value", "ride_distance", "driver_rating", "customer_rating",
+    "commission", "fare_per_km", "speed_efficiency", "wait_ratio",
+)
+corr_efficiency = _over_rides(
+    statistics.corr_efficiency,
+    "speed_efficiency", "avg_vtat", "avg_ctat", "wait_ratio", "ride_distance", "driver_rating",
+)
+fare_distance_regression = _over_rides(
+    statistics.fare_distance_regression,
+    "booking_status", "vehicle_type", "booking_value", "ride_distance",
+)
+wait_box_by_status = _over_rides(statistics.wait_box_by_status, "booking_status", "avg_ctat")
+efficiency_box_by_vehicle = _over_rides(
+    statistics.efficiency_box_by_vehicle,
+    "vehicle_type", "speed_efficiency",
+)
+rating_histograms = _over_rides(statistics.rating_histograms, "driver_rating", "customer_rating")
+rating_hexbin = _over_rides(statistics.rating_hexbin, "driver_rating", "customer_rating")
+efficiency_rating_density = _over_rides(
+    statistics.efficiency_rating_density,
+    "speed_efficiency", "driver_rating",
+)
+clip_outliers = _over_rides(
+    statistics.clip_outliers,
+    "booking_value", "ride_distance", "avg_vtat", "avg_ctat", "booking_id",
+)
+
+approx_distinct_riders_by_zone = _over_rides(
+    approximate.approx_distinct_riders_by_zone,
+    "pickup_location", "customer_id",
+)
+approx_fare_quantiles_by_vehicle = _over_rides(
+    approximate.approx_fare_quantiles_by_vehicle,
+    "booking_status", "vehicle_type", "booking_value",
+)
+frequent_routes_approx = _over_rides(approximate.frequent_routes, "pickup_location", "drop_location")
+
+fare_model = _over_rides(
+    models.fare_model,
+    "booking_status", "booking_value", "ride_distance", "avg_vtat", "avg_ctat", "driver_rating",
+    "customer_rating",
+)
+
+customer_retention_cohorts = _over_rides(outlook.customer_retention_cohorts, "customer_id", "booking_date")
+surge_pricing_effect = _over_rides(
+    outlook.surge_pricing_effect,
+    "pickup_hour", "vehicle_type", "booking_status", "booking_value", "ride_distance",
+)
+cancellation_recovery = _over_rides(
+    outlook.cancellation_recovery,
+    "booking_status", "booking_ts", "booking_value", "customer_id", "booking_id",
+)
+wait_reduction_what_if = _over_rides(outlook.wait_reduction_what_if, "avg_ctat", "booking_status")
 
 REPORTS_AT_ONCE = 8
 #: The reports that the daily run rewrites, each a function of the rides.
@@ -306,7 +435,8 @@ def daily_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_area_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed revenue per district of the pickup zone."""
-    return locations.zone_area_revenue(load_rides(spark, data_dir), tables.zones(spark, data_dir))
+    rides = load_rides(spark, data_dir, "booking_status", "booking_value", "pickup_location")
+    return locations.zone_area_revenue(rides, tables.zones(spark, data_dir))
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

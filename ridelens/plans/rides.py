@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.operators.cleaning import clean_rides
+from ridelens.operators.cleaning import FITTED_COLUMNS, clean_rides, fill_and_parse
 from ridelens.operators.dedupe import dedupe_bookings
-from ridelens.operators.features import ride_features
-from ridelens.session import scratch_path, written
+from ridelens.operators.features import METRIC_SOURCES, ride_features
 from ridelens.sources import tables
 
 
@@ -17,13 +16,8 @@ def load_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned bookings table.
-
-    The current records are written once; fitting the fill values and every
-    later pass read only the columns they need from there.
-    """
-    deduped = written(load_deduped(spark, data_dir), scratch_path(spark, "current_bookings"))
-    return clean_rides(deduped, tables.category_codes(spark, data_dir))
+    """The cleaned bookings table."""
+    return clean_rides(load_deduped(spark, data_dir), tables.category_codes(spark, data_dir))
 
 
 def rides_of(deduped: DataFrame, category_codes: DataFrame) -> DataFrame:
@@ -31,6 +25,14 @@ def rides_of(deduped: DataFrame, category_codes: DataFrame) -> DataFrame:
     return ride_features(clean_rides(deduped, category_codes))
 
 
-def load_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rides table: cleaned bookings with calendar fields and ride metrics."""
-    return ride_features(load_clean(spark, data_dir))
+def load_rides(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The rides table: cleaned bookings with calendar fields and ride metrics.
+
+    With ``columns``, only these: fill values are fitted for no others, and the
+    scan and the shuffle carry only what they are worked out from.
+    """
+    if not columns:
+        return ride_features(load_clean(spark, data_dir))
+    sources = {source for c in columns for source in METRIC_SOURCES.get(c, [c])}
+    fitted = [c for c in FITTED_COLUMNS if c in sources]
+    return ride_features(fill_and_parse(load_deduped(spark, data_dir), fitted)).select(*columns)
