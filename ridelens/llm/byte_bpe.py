@@ -3,8 +3,10 @@
 The vocabulary is a rank file: one base64 token and its rank a line. Bytes are
 mapped to printable characters, as byte-level BPE vocabularies do, and the
 tokenizers library merges them. Each match of the split pattern is encoded by
-itself, so a task encodes every distinct piece once and looks up the rest.
+itself, so a task encodes every distinct piece once and looks up the rest. Ids can
+be decoded in the same step, which spares a second Python worker for each task.
 
+A long text is encoded whole, like any other, and an empty table gives an empty one.
 Null and empty texts have no tokens. Repeated rows are encoded alike. Ids that
 the vocabulary lacks are an error. Columns other than the key are not read.
 """
@@ -18,6 +20,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -52,11 +55,31 @@ class _Codes(dict):
         return code
 
 
+class Decoder:
+    """The bytes of each token id."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = {rank: token for token, rank in ranks.items()}
+        self.lengths = np.array([len(tokens.get(i, b"")) for i in range(max(tokens, default=-1) + 1)], np.int64)
+        self._starts = np.cumsum(self.lengths) - self.lengths
+        self._data = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), np.uint8)
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+        """The bytes of many texts, whose ids stand in a row and number ``counts``; characters cut between tokens are whole again."""
+        if len(ids) and (ids.min() < 0 or ids.max() >= len(self.lengths) or not self.lengths[ids].all()):
+            raise ValueError("an id is not in the vocabulary")
+        lengths = self.lengths[ids]
+        data = self._data[spans_of(self._starts[ids], lengths)]
+        ends = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
 class ByteBpe:
     """Encoder and decoder for one rank file."""
 
     def __init__(self, rank_lines: bytes):
         ranks = read_ranks(rank_lines)
+        self.decoder = Decoder(ranks)
         characters = byte_characters()
         self._shown = dict(enumerate(characters))
         shown = {token: "".join([characters[b] for b in token]) for token in ranks}
@@ -68,10 +91,6 @@ class ByteBpe:
         self._tokenizer = Tokenizer(models.BPE(
             vocab={shown[token]: rank for token, rank in ranks.items()}, merges=merges, ignore_merges=True))
         self._split = regex.compile(SPLIT_PATTERN).findall
-        byte_of = {c: b for b, c in enumerate(characters)}
-        self._bytes = {i: bytes([byte_of[c] for c in token]) for token, i in self._tokenizer.get_vocab().items()}
-        self._length = np.zeros(max(self._bytes) + 1, np.int64)
-        self._length[list(self._bytes)] = [len(x) for x in self._bytes.values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -90,7 +109,7 @@ class ByteBpe:
             return
         pieces = [p.encode().decode("latin-1").translate(self._shown) for word in new for p in self._split(word)]
         ids = np.array(self._tokenizer.encode(pieces, is_pretokenized=True).ids, np.int32)
-        ends = np.searchsorted(np.cumsum(self._length[ids]), np.cumsum([len(word.encode()) for word in new]), "right")
+        ends = np.searchsorted(np.cumsum(self.decoder.lengths[ids]), np.cumsum([len(word.encode()) for word in new]), "right")
         starts = np.append(0, ends[:-1])
         self._first = np.append(self._first, len(self._ids) + starts)
         self._count = np.append(self._count, ends - starts)
@@ -128,15 +147,11 @@ class ByteBpe:
         part of a character spans that whole character.
         """
         characters = np.append(0, np.cumsum((data & 0xC0) != 0x80, dtype=np.int32))
-        ends = np.cumsum(self._length[ids])
+        ends = np.cumsum(self.decoder.lengths[ids])
         begun = np.repeat(characters[text_starts], counts)
-        starts = characters[ends - self._length[ids] + 1] - 1
+        starts = characters[ends - self.decoder.lengths[ids] + 1] - 1
         return starts - begun, characters[ends] - begun
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes of the tokens, joined so that characters cut between tokens are whole again."""
-        return b"".join(map(self._bytes.__getitem__, ids))
-
 
 @lru_cache(maxsize=1)
 def codec(rank_lines: bytes) -> ByteBpe:
@@ -144,13 +159,21 @@ def codec(rank_lines: bytes) -> ByteBpe:
     return ByteBpe(rank_lines)
 
 
+@lru_cache(maxsize=1)
+def decoder(rank_lines: bytes) -> Decoder:
+    return Decoder(read_ranks(rank_lines))
+
+
 def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(values.astype(np.int32)))
 
 
 def encode_texts(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text",
-                 carried: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Per row its key, the columns ``carried`` along, token ids, and each token's first and last (exclusive) character."""
+                 carried: tuple[str, ...] | list[str] = (), decoded: bool = False) -> DataFrame:
+    """Per row its key, the columns ``carried`` along, token ids, and each token's first and last (exclusive) character.
+
+    With ``decoded``, a last column has the bytes that the ids give back.
+    """
     ranks = docs.sparkSession.sparkContext.broadcast(read_file(rank_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,15 +183,16 @@ def encode_texts(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str
                 ids, counts = bpe.encode(part.column("text").to_pylist())
                 data, text_offsets = text_bytes(part.column("text"))
                 starts, ends = bpe.offsets(data, text_offsets[:-1], ids, counts)
+                back = [bpe.decoder.decode(ids, counts)] if decoded else []
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[1:], *(lists(x, counts) for x in (ids, starts, ends))],
-                    [*part.schema.names[1:], "ids", "starts", "ends"])
+                    [*part.columns[1:], *(lists(x, counts) for x in (ids, starts, ends)), *back],
+                    [*part.schema.names[1:], "ids", "starts", "ends", "decoded"][:part.num_columns + 2 + len(back)])
 
     kept = [key, *carried]
     rows = docs.select(docs[text].cast("string").alias("text"), *[docs[c].alias(f"kept{i}") for i, c in enumerate(kept)])
     kinds = ", ".join(f"kept{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(kept))
-    return rows.mapInArrow(encode, f"{kinds}, ids array<int>, starts array<int>, ends array<int>") \
-        .withColumnsRenamed({f"kept{i}": c for i, c in enumerate(kept)})
+    kinds += ", ids array<int>, starts array<int>, ends array<int>" + ", decoded binary" * decoded
+    return rows.mapInArrow(encode, kinds).withColumnsRenamed({f"kept{i}": c for i, c in enumerate(kept)})
 
 
 def decode_ids(tokens: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
@@ -177,13 +201,12 @@ def decode_ids(tokens: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame
     kept = [f for f in tokens.schema.fields if f.name != "decoded"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = codec(ranks.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                decoded = pa.array([bpe.decode(x.values.to_numpy().tolist() if x.is_valid else [])
-                                    for x in part.column(ids)], pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*part.schema.names, "decoded"])
+                counts = pc.fill_null(pc.list_value_length(part.column(ids)), 0).to_numpy(zero_copy_only=False)
+                found = decoder(ranks.value).decode(part.column(ids).flatten().to_numpy(zero_copy_only=False), counts)
+                yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
     return tokens.select([f.name for f in kept]).mapInArrow(decode, f"{schema}, decoded binary")

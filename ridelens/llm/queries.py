@@ -78,8 +78,7 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with digests of its token ids and of the bytes decoded from them."""
-    tokens = byte_bpe.encode_texts(read(spark, data_dir, "documents"), vocabulary_file())
-    return byte_bpe.decode_ids(tokens.select("doc_id", "ids"), vocabulary_file()).select(
+    return byte_bpe.encode_texts(read(spark, data_dir, "documents"), vocabulary_file(), decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

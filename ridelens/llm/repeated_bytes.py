@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.tables import same_row, slices, spans_of, text_bytes, text_key, written
+from ridelens.llm.tables import same_row, slices, spans_of, text_bytes, text_key, whole_groups, written
 
 #: Bytes of a repeated string.
 LENGTH = 100
@@ -233,7 +233,7 @@ def _merged(contexts: DataFrame, length: int) -> DataFrame:
     """(doc_id, text_key, start, end): what repeats in runs with equal anchors but different surroundings."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, "anchor", MERGE_RUNS):
+        for rows in whole_groups(batches, ["anchor"], MERGE_RUNS):
             rows = rows.sort_values(["doc_id", "text_key", "start"], na_position="last") \
                 .drop_duplicates(["doc_id", "text_key", "start"])
             which, start = repeated_in_contexts(rows["text"].tolist(), rows["lead"].to_numpy(np.int64), length)
@@ -274,26 +274,6 @@ def _compared_singly(contexts: DataFrame, length: int) -> DataFrame:
         .select("doc_id", "text_key", "start", (F.col("start") + length).alias("end"))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str, about: int) -> Iterator[pd.DataFrame]:
-    """Rows sorted by ``key``, in tables of ``about`` so many rows that never cut a group."""
-    held = []
-    for batch in batches:
-        held.append(batch.to_pandas(types_mapper=lambda kind: pd.Int64Dtype() if kind == pa.int64() else None))
-        if held[0][key].iloc[0] == held[-1][key].iloc[-1]:
-            continue
-        rows, start = pd.concat(held, ignore_index=True), 0
-        keys = rows[key].to_numpy(np.int64)
-        last = int(np.searchsorted(keys, keys[-1]))
-        while start < last:
-            end = int(np.searchsorted(keys, keys[min(start + about, last)]))
-            end = end if end > start else int(np.searchsorted(keys, keys[start], "right"))
-            yield rows.iloc[start:end]
-            start = end
-        held = [rows.iloc[start:]]
-    if held:
-        yield pd.concat(held, ignore_index=True)
-
-
 def repeated_ranges(docs: DataFrame, length: int = LENGTH, most_runs: int = MOST_RUNS) -> DataFrame:
     """(doc_id, text_key, start, end) of byte ranges that repeat earlier ones; they may overlap."""
     alike = Window.partitionBy("anchor", "context").orderBy(F.col("doc_id").asc_nulls_last(), "text_key", "start")

@@ -7,8 +7,10 @@ that keeps the bits all its members share; a node inside another one keeps only
 the bits that are new. A search adds up the differences on its way down and
 leaves a whole node as soon as they exceed the distance.
 
-The top level of the index are ranges of the order, each searched in a task of its
-own: a fingerprint is sent only to the ranges whose shared bits are near enough.
+With up to d differing bits, at least one of d + 1 blocks of bits is equal. So each
+fingerprint goes to d + 1 groups, one for each block and its value there, and only
+members of a group are compared, in the Gray order. Groups that are too large for
+one task are cut further, by blocks of the bits that are still open.
 
 Null, empty and blank texts have fingerprint zero, which links like any other.
 Copies of a text share one fingerprint and so are searched once. Rows with the
@@ -20,19 +22,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.components import connected_components, local_roots
-from ridelens.llm.tables import text_key, written
+from ridelens.llm.tables import group_starts, spans_of, text_key, whole_groups, written
 
 #: Seed of the shingle hash.
 SEED = 42
-#: Fingerprints in one partition of the index, about.
-PARTITION_SIZE = 16_384
+#: Fingerprints in a group that is searched as one.
+GROUP_SIZE = 65_536
+#: How often a group is cut further; then so few bits are open that it can't be large.
+CUTS = 3
 #: Members of the index nodes, from the top level down to single fingerprints.
 NODE_SIZES = (1024, 64, 8, 1)
 #: Fingerprints searched at once inside a task.
@@ -77,100 +80,105 @@ def gray_rank(bits: str):
     return rank.bitwiseXOR(F.lit(-1 << 63))
 
 
-def index_levels(ones: np.ndarray, any_ones: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+def index_levels(members: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """Per level the node size, the bits that are new in each node, and their pattern.
 
-    The lowest nodes have the bits ``ones`` in all their fingerprints and
-    ``any_ones`` in some; both are in Gray order. A single fingerprint has the
-    same in both. Bits that a node shares with its parent stay with the parent.
+    ``members`` are in Gray order inside each group. Bits that all members of a
+    node share with its parent stay with the parent.
     """
-    levels, above, above_size = [], np.zeros(1, np.uint64), len(ones) or 1
+    levels, above, above_size = [], np.zeros(1, np.uint64), len(members) or 1
     for size in NODE_SIZES:
-        starts = np.arange(0, len(ones), size)
-        pattern = np.bitwise_and.reduceat(ones, starts)
-        shared = ~(np.bitwise_or.reduceat(any_ones, starts) ^ pattern)
+        starts = np.arange(0, len(members), size)
+        pattern = np.bitwise_and.reduceat(members, starts)
+        shared = ~(np.bitwise_or.reduceat(members, starts) ^ pattern)
         levels.append((size, shared & ~above[starts // above_size], pattern))
         above, above_size = shared, size
     return levels
 
 
-def near_members(levels: list[tuple[int, np.ndarray, np.ndarray]], searched: np.ndarray,
-                 distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs (position in ``searched``, position among the members) within the distance."""
-    who = np.arange(len(searched))
-    node, differences, size_above = np.zeros(len(searched), np.int64), np.zeros(len(searched), np.int64), 0
+def near_members(levels: list[tuple[int, np.ndarray, np.ndarray]], searched: np.ndarray, first: np.ndarray,
+                 last: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (position in ``searched``, member) within the distance.
+
+    Each fingerprint only meets the members from its ``first`` up to, not including, its ``last``.
+    """
+    top = levels[0][0]
+    nodes = np.where(first < last, (last - 1) // top - first // top + 1, 0)
+    who = np.repeat(np.arange(len(searched)), nodes)
+    node, differences, size_above = spans_of(first // top, nodes), np.zeros(len(who), np.int64), 0
     for size, new_bits, ones in levels:
-        fan = size_above // size if size_above else len(new_bits)
-        node = (node[:, None] * fan + np.arange(fan)).ravel()
-        who, differences = np.repeat(who, fan), np.repeat(differences, fan)
-        real = node < len(new_bits)
-        who, node, differences = who[real], node[real], differences[real]
+        if size_above:
+            fan = size_above // size
+            node = (node[:, None] * fan + np.arange(fan)).ravel()
+            who, differences = np.repeat(who, fan), np.repeat(differences, fan)
+        met = (node * size < last[who]) & ((node + 1) * size > first[who])
+        who, node, differences = who[met], node[met], differences[met]
         differences = differences + np.bitwise_count((searched[who] ^ ones[node]) & new_bits[node])
         near = differences <= distance
         who, node, differences, size_above = who[near], node[near], differences[near], size
     return who, node
 
 
-def links_in_partition(members: np.ndarray, visitors: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join the same fingerprints as all near pairs do, at most one for each fingerprint."""
-    levels, everyone = index_levels(members, members), np.concatenate([members, visitors])
-    root = np.arange(len(everyone))
-    for start in range(0, len(everyone), SEARCHED_AT_ONCE):
-        who, found = near_members(levels, everyone[start:start + SEARCHED_AT_ONCE], distance)
-        root = local_roots(len(root), np.concatenate([np.arange(len(root)), who + start]),
-                           np.concatenate([root, found]))
+def links_in_groups(members: np.ndarray, group: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same fingerprints as all near pairs inside groups do, at most one for each member.
+
+    ``group`` has the number of each member's group, in order.
+    """
+    levels, root = index_levels(members), np.arange(len(members))
+    ends = np.searchsorted(group, group, "right")
+    for start in range(0, len(members), SEARCHED_AT_ONCE):
+        rows = np.arange(start, min(start + SEARCHED_AT_ONCE, len(members)))
+        who, found = near_members(levels, members[rows], rows + 1, ends[rows], distance)
+        root = local_roots(len(root), np.concatenate([np.arange(len(root)), who + start]), np.concatenate([root, found]))
     linked = root != np.arange(len(root))
-    return everyone[linked], everyone[root[linked]]
+    return members[linked], members[root[linked]]
+
+
+def blocks(taken: int, count: int) -> list[int]:
+    """Masks that each add to the bits ``taken`` one of ``count`` blocks of the other bits."""
+    free = [bit for bit in range(64) if not taken >> bit & 1]
+    edges = [len(free) * i // count for i in range(count + 1)]
+    return [taken | sum(1 << bit for bit in free[a:b]) for a, b in zip(edges, edges[1:])]
+
+
+def grouped(bits: DataFrame, distance: int) -> DataFrame:
+    """(mask, shared, bits): the groups of each fingerprint, which has the bits ``shared`` under ``mask``.
+
+    Two fingerprints within the distance have at least one group in common. Groups of one are left out.
+    """
+    def placed(rows: DataFrame, cuts: dict[int, list[int]]) -> DataFrame:
+        def signed(mask: int) -> Column:
+            return F.lit(mask - (mask >> 63 << 64)).cast("long")
+
+        finer = F.create_map(*[x for mask, parts in cuts.items() for x in (signed(mask), F.array(*map(signed, parts)))])
+        return rows.select(F.explode(finer[F.col("mask")]).alias("mask"), "bits") \
+            .select("mask", F.col("mask").bitwiseAND(F.col("bits")).alias("shared"), "bits")
+
+    masks, rows, done = [0], bits.select(F.lit(0).cast("long").alias("mask"), "bits"), None
+    for cut in range(CUTS):
+        cuts = {mask: blocks(mask, distance + 1) for mask in masks}
+        rows, masks = placed(rows, cuts), [part for parts in cuts.values() for part in parts]
+        sizes = rows.groupBy("mask", "shared").count().where("count > 1")
+        rows = written(rows.join(sizes, ["mask", "shared"]), "fingerprint-blocks")
+        fitting = rows if cut == CUTS - 1 else rows.where(F.col("count") <= GROUP_SIZE)
+        done = fitting if done is None else done.union(fitting)
+        rows = rows.where(F.col("count") > GROUP_SIZE)
+        if rows.isEmpty():
+            break
+    return done.select("mask", "shared", "bits")
 
 
 def near_fingerprints(bits: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) between distinct fingerprints ``bits`` that connect all those within the distance."""
-    ranked = bits.select("bits", gray_rank("bits").alias("rank"))
-    parts = max(1, -(-bits.count() // PARTITION_SIZE))
-    inner = [i / parts for i in range(1, parts)]
-    edges = np.array(ranked.approxQuantile("rank", inner, 0.1 / parts) if inner else [], np.float64)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part = np.searchsorted(edges, batch.column("rank").to_numpy().astype(np.float64), "right")
-            yield batch.append_column("part", pa.array(part.astype(np.int32)))
-
-    index = written(ranked.mapInArrow(place, "bits long, rank long, part int"), "gray-index")
-    # One row for each partition of the index, thousands of times fewer than fingerprints.
-    tops = index.groupBy("part").agg(F.bit_and("bits").alias("ones"), F.bit_or("bits").alias("any")).toPandas() \
-        .sort_values("part")
-    shared = bits.sparkSession.sparkContext.broadcast(tops)
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each partition from the fingerprint's own on whose shared bits are near enough."""
-        parts, ones, any_ones = (shared.value[c].to_numpy(np.int64) for c in ("part", "ones", "any"))
-        levels = index_levels(ones.view(np.uint64), any_ones.view(np.uint64))
-        for batch in batches:
-            for start in range(0, batch.num_rows, SEARCHED_AT_ONCE):
-                rows = batch.slice(start, SEARCHED_AT_ONCE)
-                who, top = near_members(levels, rows.column("bits").to_numpy().view(np.uint64), distance)
-                home = rows.column("part").to_numpy()[who]
-                later = parts[top] >= home
-                taken = rows.take(pa.array(who[later]))
-                yield pa.RecordBatch.from_arrays(
-                    [taken.column("bits"), taken.column("rank"), pa.array(parts[top][later].astype(np.int32)),
-                     pa.array(parts[top][later] == home[later])], ["bits", "rank", "part", "member"])
-
-    visits = index.mapInArrow(visit, "bits long, rank long, part int, member boolean")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        rows = pa.Table.from_batches(batches).to_pandas()
-        for _, group in rows.groupby("part"):
-            members = group[group["member"]].sort_values("rank")["bits"].to_numpy().view(np.uint64)
-            visitors = group[~group["member"]]["bits"].to_numpy().view(np.uint64)
-            a, b = links_in_partition(members, visitors, distance)
-            yield pa.RecordBatch.from_pandas(pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)}),
-                                             preserve_index=False)
-
-    return visits.repartitionById(parts, "part").mapInArrow(search, "a long, b long")
+        for rows in whole_groups(batches, ["mask", "shared"], GROUP_SIZE):
+            group = np.cumsum(group_starts(rows, ["mask", "shared"]))
+            a, b = links_in_groups(rows["bits"].to_numpy(np.int64).view(np.uint64), group, distance)
+            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
+
+    return grouped(bits, distance).repartition("mask", "shared").sortWithinPartitions("mask", "shared", gray_rank("bits")) \
+        .mapInArrow(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,3 +71,33 @@ def spans_of(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     ends = np.cumsum(counts)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total, dtype=np.int64) + np.repeat(np.asarray(starts, np.int64) - (ends - counts), counts)
+
+
+def group_starts(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Whether each row, sorted by whole-number ``keys``, is the first of its group."""
+    new = np.arange(len(rows)) == 0
+    for key in keys:
+        values = rows[key].to_numpy(np.int64)
+        new[1:] |= values[1:] != values[:-1]
+    return new
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], about: int) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``keys``, in tables of ``about`` so many rows that never cut a group."""
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch.to_pandas(types_mapper=lambda kind: pd.Int64Dtype() if kind == pa.int64() else None))
+        if (held[0][keys].iloc[0] == held[-1][keys].iloc[-1]).all():
+            continue
+        rows, start = pd.concat(held, ignore_index=True), 0
+        starts = np.flatnonzero(group_starts(rows, keys))
+        while start < starts[-1]:
+            # The first group that begins out of reach; the last one may go on in the next batch.
+            end = int(starts[min(np.searchsorted(starts, start + about), len(starts) - 1)])
+            yield rows.iloc[start:end]
+            start = end
+        held = [rows.iloc[start:]]
+    if held:
+        yield pd.concat(held, ignore_index=True)

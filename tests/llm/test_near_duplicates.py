@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from ridelens.llm import simhash, vector_links
 from ridelens.llm.components import local_roots
 from tests.llm.texts import documents, odd_texts, prose
 
 
-def test_groups_equal_comparing_all_fingerprints(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "PARTITION_SIZE", 40)
+@pytest.mark.parametrize("group_size", [simhash.GROUP_SIZE, 5])
+def test_groups_equal_comparing_all_fingerprints(spark, monkeypatch, group_size):
+    monkeypatch.setattr(simhash, "GROUP_SIZE", group_size)
     texts = odd_texts() + [(100 + i, " ".join(prose(400, i % 40).split()[i // 40:])) for i in range(160)]
     rows = simhash.near_duplicates(documents(spark, texts)).collect()
     bits = np.array([r["bits"] for r in rows], np.int64).view(np.uint64)
@@ -54,3 +56,10 @@ def test_vector_links_equal_all_cosines(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in [*range(1000, 1007), 2000])
     assert got[420]["component_id"] == 0 and not got[420]["kept"]
     assert vector_links.linked_vectors(table.limit(0)).count() == 0
+
+
+def test_blocks_leave_no_near_pair_apart():
+    for taken in (0, (1 << 22) - 1, 0xFFFF << 48):
+        parts = simhash.blocks(taken, 3)
+        free = [part & ~taken for part in parts]
+        assert sum(free) == free[0] | free[1] | free[2] == (1 << 64) - 1 - taken and all(part & taken == taken for part in parts)

@@ -43,9 +43,19 @@ def test_tokens_offsets_and_decoding(spark, rank_file, other):
         assert row["ids"] == other.encode_ordinary(text) and bytes(row["decoded"]) == text.encode()
         spans = [text[a:b] for a, b in zip(row["starts"], row["ends"])]
         assert all(other.decode_single_token_bytes(i) in s.encode() for i, s in zip(row["ids"], spans))
+    at_once = byte_bpe.encode_texts(docs, rank_file, carried=["text"], decoded=True).collect()
+    assert len(at_once) == docs.count() and all(bytes(r["decoded"]) == (r["text"] or "").encode() for r in at_once)
     assert byte_bpe.encode_texts(docs.limit(0), rank_file).count() == 0
 
 
+def test_unknown_ids_are_an_error(rank_file):
+    decoder = byte_bpe.Decoder({b"a": 0, b"bc": 2})
+    assert decoder.decode(np.array([2, 0, 2]), np.array([2, 0, 1])).to_pylist() == [b"bca", b"", b"bc"]
+    for unknown in (-1, 1, 3):
+        with pytest.raises(ValueError):
+            decoder.decode(np.array([unknown]), np.array([1]))
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 17, 1000, 4097])
 def test_permutation_reaches_every_place_once(size):
     places = training_order.permuted(np.arange(size), size, "key")
