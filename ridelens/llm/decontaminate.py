@@ -11,9 +11,11 @@ Names are told by their capitals, which a copy in other letter case has elsewher
 So windows match too if their words are the same with names left as they are, and
 a window's first word may be a plain one, as "How" is in "Question: How many".
 
-An item with fewer words than a window is one window by itself and matches
-nothing longer. Null and empty texts match nothing. Repeated rows are judged
-alike. Only Spark's own functions are used.
+An item of a few words is one window by itself. It is found in longer texts with its
+own names only, as too many sentences are built like it, and one of a single word or
+two only matches a whole text. Null and empty texts match nothing. Repeated rows are
+judged alike, very long texts as a whole; other columns play no part. Without
+documents or items nothing is found. Only Spark's own functions are used.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 from ridelens.llm.tables import text_key, written
 
 WINDOW_WORDS = 5
+#: Words that an item needs to be looked for inside longer texts.
+LEAST_WORDS = 3
 #: Share of an item's windows that a document has to have.
 LEAST_WINDOWS = 0.8
 #: Share of an item's slots that have to agree.
@@ -62,50 +66,44 @@ def marked(text: Column) -> Column:
     return F.trim(F.lower(text))
 
 
-def word_hashes(words: Column, names: bool) -> Column:
-    """A hash for each marked word: only the mark of a number or unit counts, and that of a name if ``names``."""
-    def hashed(word: Column) -> Column:
-        slot = (word >= (NAME if names else NUMBER)) & (word < AFTER_MARKS)
-        counted = F.when(slot, F.substring(word, 1, 1))
-        if not names:
-            counted = counted.when((word >= NAME) & (word < NUMBER), F.substring(word, 2, 1 << 30))
-        return F.xxhash64(counted.otherwise(word))
+def windows(texts: DataFrame, size: int, shorter: tuple[int, ...] | list[int] = ()) -> DataFrame:
+    """The rows of ``texts`` once for each word ``at`` where a window starts, with its ``words`` and each hash ``window``.
 
-    return F.transform(words, hashed)
-
-
-def window_hashes(marked_text: Column, size: int) -> Column:
-    """The hashes of the window that starts at each word; fewer words than ``size`` are one window.
-
-    A window has up to three: with names as slots, with names as words, and with only its first word as a word.
+    ``marked`` becomes these columns. A window has up to three hashes: with names as
+    slots, with names as words, and with only its first word as a word. Fewer words than
+    ``size`` are one window. ``shorter`` are sizes of windows that are hashed besides,
+    with names as words.
     """
-    def hashed(both: Column) -> Column:
-        slots, plain = both["slots"], both["plain"]
-        starts = F.sequence(F.lit(0), F.greatest(F.size(slots) - size, F.lit(0)))
-
-        def forms(i: Column) -> Column:
-            rest = [F.get(slots, i + k) for k in range(1, size)]
-            return F.array_distinct(F.array(
-                F.xxhash64(F.get(slots, i), *rest), F.xxhash64(F.get(plain, i), *rest),
-                F.xxhash64(*[F.get(plain, i + k) for k in range(size)])))
-
-        return F.transform(starts, forms)
-
-    return F.when(marked_text != "", bound(F.split(marked_text, " "), lambda words: bound(F.struct(
-        word_hashes(words, True).alias("slots"), word_hashes(words, False).alias("plain")), hashed)))
+    kept = [c for c in texts.columns if c != "marked"]
+    bare = F.replace("marked", F.lit(NAME), F.lit(""))
+    split = texts.where("marked <> ''").select(
+        *kept, F.split(F.regexp_replace("marked", f"([{NAME}{NUMBER}{UNIT}])[^ ]*", "$1"), " ").alias("slots"),
+        F.split(F.regexp_replace(bare, f"([{NUMBER}{UNIT}])[^ ]*", "$1"), " ").alias("plain"), F.split(bare, " ").alias("words"))
+    last = F.size("words") - min([size, *shorter])
+    # Outside of functions on arrays, Spark compiles what follows.
+    starts = split.select(*kept, "slots", "plain", "words", F.explode(F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).alias("at"))
+
+    def hashed(columns: list[str]) -> Column:
+        return F.xxhash64(*[F.get(c, F.col("at") + k) for k, c in enumerate(columns)])
+
+    whole = F.col("at") <= F.greatest(F.size("words") - size, F.lit(0))
+    forms = [F.when(whole, hashed(columns)) for columns in (
+        ["slots"] * size, ["plain"] + ["slots"] * (size - 1), ["plain"] * size)]
+    forms += [F.when(F.col("at") + n <= F.size("words"), hashed(["plain"] * n)) for n in shorter]
+    return starts.select(*kept, "at", F.slice("words", F.col("at") + 1, size).alias("words"), F.array_distinct(F.array(*forms)).alias("forms")) \
+        .select(*kept, "at", "words", F.explode("forms").alias("window")).where("window is not null")
 
 
 def shared_windows(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
-    """(doc_id, text_key, at, item_id, item_key, of, item_at): places where a document has a window of an item."""
-    known = written(items.select("item_id", "item_key", "of", F.posexplode(
-        window_hashes(F.col("marked"), size)).alias("item_at", "forms"))
-        .select("item_id", "item_key", "of", "item_at", F.explode("forms").alias("window")), "benchmark-windows")
+    """(doc_id, text_key, at, words, item_id, item_key, of, item_at): places where a document has a window of an item."""
+    known = written(windows(items, size).select(
+        "item_id", "item_key", "of", F.col("at").alias("item_at"), "window").distinct(), "benchmark-windows")
     hashes = written(known.select(F.col("window").alias("known")).distinct(), "benchmark-hashes")
-    windows = docs.select("doc_id", text_key().alias("text_key"), F.posexplode(
-        window_hashes(marked(F.col("text")), size)).alias("at", "forms")) \
-        .select("doc_id", "text_key", "at", F.explode("forms").alias("window"))
-    found = windows.join(hashes, F.col("window") == F.col("known"), "left_semi")
-    return found.join(known, "window").select("doc_id", "text_key", "at", "item_id", "item_key", "of", "item_at")
+    lengths = items.select(F.size(F.split("marked", " ")).alias("words")).where(F.col("words").between(LEAST_WORDS, size - 1)).distinct()
+    texts = docs.select("doc_id", text_key().alias("text_key"), marked(F.col("text")).alias("marked"))
+    found = windows(texts, size, sorted(row["words"] for row in lengths.collect())) \
+        .join(hashes, F.col("window") == F.col("known"), "left_semi")
+    return found.join(known, "window").select("doc_id", "text_key", "at", "words", "item_id", "item_key", "of", "item_at")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
@@ -123,31 +121,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
     # How far a window is shifted against the item tells copies apart. Edits change the shift inside a copy, so
     # windows are gathered from stretches of shifts twice as long as the item, each of which overlaps the next.
     stretch = F.floor((F.col("at") - F.col("item_at")) / (F.col("of") + window_words)).cast("int")
+    # The words of each window come along, so that no text has to be read again.
     places = shared_windows(docs, items, window_words) \
         .withColumn("stretch", F.explode(F.array(stretch, stretch + 1))) \
-        .groupBy(*pair, "of", "stretch", "item_at").agg(F.collect_set("at").alias("at"))
-    near = places.groupBy(*pair, "of", "stretch").agg(F.count("*").alias("found"), F.collect_list(
-        F.struct("item_at", "at")).alias("places")).where(F.col("found") >= least_windows * F.col("of"))
+        .groupBy(*pair, "of", "stretch", "item_at").agg(F.collect_set(F.struct("at", "words")).alias("found"))
+    near = places.groupBy(*pair, "of", "stretch").agg(F.count("*").alias("windows"), F.collect_list(
+        F.struct("item_at", "found")).alias("places")).where(F.col("windows") >= least_windows * F.col("of"))
     same_item = near["item_id"].eqNullSafe(item_texts["item_id"]) & (near["item_key"] == item_texts["item_key"])
     near = written(near.join(item_texts, same_item).select(
-        *[near[c] for c in pair], "places", "item_text", (F.col("found") / F.col("of")).alias("windows")),
+        *[near[c] for c in pair], "places", "item_text", (F.col("windows") / F.col("of")).alias("windows")),
         "benchmark-matches")
-    texts = docs.select(F.col("doc_id").alias("id"), text_key().alias("key"), "text")
-    matched = near.select("doc_id", "text_key").distinct()
-    texts = texts.join(matched, texts["id"].eqNullSafe(matched["doc_id"]) & (texts["key"] == matched["text_key"]),
-                       "left_semi").select("id", "key", F.split(marked(F.col("text")), " ").alias("words")) \
-        .dropDuplicates(["id", "key"])
     shifts = F.array_distinct(F.flatten(F.transform("places", lambda place: F.transform(
-        place["at"], lambda at: at - place["item_at"]))))
-    both = near.join(texts, near["doc_id"].eqNullSafe(texts["id"]) & (near["text_key"] == texts["key"])) \
-        .withColumn("shift", F.explode(shifts))
+        place["found"]["at"], lambda at: at - place["item_at"]))))
+    both = near.withColumn("shift", F.explode(shifts))
     # Of the places of a window, the one nearest to the shift that is tried.
     both = both.withColumn("places", F.transform("places", lambda place: F.struct(place["item_at"].alias("item_at"), F.array_min(
-        F.transform(place["at"], lambda at: F.struct(F.abs(at - place["item_at"] - F.col("shift")), at.alias("at"))))["at"].alias("at"))))
+        F.transform(place["found"], lambda f: F.struct(
+            F.abs(f["at"] - place["item_at"] - F.col("shift")), f["words"].alias("words"))))["words"].alias("words"))))
     slots = bound(F.split("item_text", " "), lambda item_words: F.flatten(F.transform("places", lambda place: F.transform(
         F.sequence(F.lit(0), F.lit(window_words - 1)), lambda k: F.struct(
             (place["item_at"] + k).alias("slot"), F.get(item_words, place["item_at"] + k).alias("item_value"),
-            F.replace(F.get(F.col("words"), place["at"] + k), F.lit(NAME), F.lit("")).alias("value"))))))
+            F.get(place["words"], k).alias("value"))))))
     slots = F.array_distinct(F.filter(slots, lambda s: s["item_value"].rlike(f"^[{NAME}{NUMBER}{UNIT}]")))
     # A slot agrees if every slot with the same value in the item has the same value in the document.
     agreeing = F.filter("slots", lambda s: ~F.exists("slots", lambda other: (

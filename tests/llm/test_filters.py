@@ -95,6 +95,14 @@ def test_items_are_found_in_other_letter_case(spark):
     assert {r["doc_id"]: r["item_ids"] for r in rows} == {1: [1], 2: [1], 3: [2], 4: [3], 5: []}
 
 
+def test_short_items_are_found_in_longer_texts(spark):
+    texts = [(1, f"{prose(9, 1)} Who wrote Hamlet? {prose(9, 2)}"), (2, f"{prose(9, 3)} who wrote Faust?"), (3, "Who wrote Faust?"),
+             (4, f"{prose(20, 4)} Name 2 prime numbers"), (5, "Yes, said the fox. Yes."), (6, "yes")]
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Name 2 prime numbers."), (3, "Yes")], "item_id long, text string")
+    rows = decontaminate.benchmark_matches(documents(spark, texts), benchmark).collect()
+    assert {r["doc_id"]: r["item_ids"] for r in rows} == {1: [1], 2: [], 3: [1], 4: [2], 5: [], 6: [3]}
+
+
 def test_only_near_copies_count_once_in_training():
     shared = prose(12, 1)
     texts = [f"{shared} {prose(60, 2)}", f"{shared} {prose(60, 2)} again", f"{shared} {prose(60, 3)}", "one", "two words", "one"]
