@@ -4,6 +4,11 @@ Each stage is a function of (spark, docs, data_dir), works on what the one befor
 it kept and returns the columns of ``docs``; the last returns token ids. Between
 stages the rows are written as Parquet and read again, so a lost executor costs
 one stage at most.
+
+Documents with a null or empty text pass the first two stages; the third keeps one
+of them. Repeated rows and equal texts end as one row, a very long text is treated
+whole, and columns besides ``doc_id``, ``text`` and ``source`` are only handed on. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -38,10 +43,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, ids, n_tokens, intact): the token ids, and whether they decode to the same text."""
-    tokens = byte_bpe.encode_texts(docs, queries.vocabulary_file(), carried=["text"])
-    decoded = byte_bpe.decode_ids(tokens.select("doc_id", "text", "ids"), queries.vocabulary_file())
+    tokens = byte_bpe.encode_texts(docs, queries.vocabulary_file(), carried=["text"], decoded=True)
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == text).alias("intact"))
+    return tokens.select("doc_id", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == text).alias("intact"))
 
 
 STAGES = [
