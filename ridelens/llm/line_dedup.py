@@ -11,8 +11,10 @@ the same text are one page, so copies of a page don't make its lines common.
 Rows without a site form one site together. Null texts stay null.
 
 A page that would lose nearly all its text stays as it is: it is one of many
-that differ in a few words, and its lines are no frame around other content. A
-single line can't be such a page, so it becomes empty if it is boilerplate.
+that differ in a few words, and its lines are no frame around other content.
+
+Very long texts are treated whole, other columns are handed on, and an empty table
+gives an empty one.
 """
 
 from __future__ import annotations
@@ -26,13 +28,19 @@ from ridelens.llm.tables import text_key, written
 MOST_PAGES = 0.02
 #: Pages that have to have a line before it can be boilerplate.
 LEAST_PAGES = 5
+#: White space besides line feeds.
+BLANKS = " \t\r\v\f\x1c\x1d\x1e\x1f\x85\xa0\u2028\u2029\u3000"
 #: Share of its characters that a page has to keep; one that would keep less stays whole.
 LEAST_KEPT = 0.2
 
 
+def trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(BLANKS))
+
+
 def line_key(line: Column) -> Column:
     """128 bits that stand for a line."""
-    line = F.trim(line)
+    line = trimmed(line)
     return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit("line"), line).alias("b"))
 
 
@@ -49,7 +57,7 @@ def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text"
     by ``most_pages``, so one row can hold them.
     """
     pages = pages.select(F.col(site).alias("site"), F.col(text).alias("text"), text_key(F.col(text)).alias("page"))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    lines = F.filter(F.split("text", "\n"), lambda line: trimmed(line) != "")
     keys = pages.select("site", "page", F.explode(F.array_distinct(F.transform(lines, line_key))).alias("line")).distinct()
     counts = keys.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
     totals = pages.select("site", "page").distinct().groupBy(F.col("site").alias("of")).agg(F.count("*").alias("total"))
@@ -70,6 +78,6 @@ def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text",
     rows = pages.join(found, pages[site].eqNullSafe(found["boilerplate_site"]), "left") \
         .select(F.struct(*[pages[c] for c in pages.columns]).alias("row"), kept.alias("kept"))
     whole = F.col("row")[text]
-    framed = ~F.contains(whole, F.lit("\n")) | (characters(F.col("kept")) >= least_kept * characters(whole))
+    framed = characters(F.col("kept")) >= least_kept * characters(whole)
     cleaned = F.when(framed, F.col("kept")).otherwise(whole)
     return rows.select(*[(F.coalesce(cleaned, whole) if c == text else F.col("row")[c]).alias(c) for c in pages.columns])

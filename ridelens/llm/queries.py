@@ -22,7 +22,7 @@ from ridelens.llm.tables import read
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
              ("block", "com/de/")]
 #: Signs of spam in a host, for URLs that no rule knows.
-SPAM_GLOBS = ["*casino*/**", "*viagra*/**", "*porn*/**"]
+SPAM_WORDS = ["casino", "cialis", "escorts", "online-poker", "payday-loan", "porn", "sports-betting", "viagra"]
 #: Cosine from which two vectors are near duplicates.
 LEAST_COSINE = 0.93
 #: Score from which a text counts as toxic.
@@ -44,7 +44,7 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page with its host, path, the rule that fits and whether it may be read."""
-    return url_filter.judge_urls(read(spark, data_dir, "pages"), URL_RULES, SPAM_GLOBS)
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), URL_RULES, url_filter.host_globs(SPAM_WORDS))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ paths that begin so. The longest rule that fits decides, of equal ones the last.
 Where none does, general globs may block the URL; all others are allowed.
 
 Null URLs and those without ``://`` have an empty host and path and are allowed.
-Repeated rows are judged alike. Columns other than the key and URL are not read.
+Repeated rows are judged alike, and very long URLs as a whole. Columns other than
+the key and URL are not read. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -66,6 +67,11 @@ def rule_glob(rule: str) -> str:
     return "*." + rule.replace("\\", "\\\\").replace("*", "\\*") + "**"
 
 
+def host_globs(words: list[str]) -> list[str]:
+    """Globs for hosts that have one of the words anywhere, with or without a path."""
+    return [f"*{word}*{path}" for word in words for path in ("", "/**")]
+
+
 class GlobAutomaton:
     """Follows all globs at once; each has a bit for its start and one for each of its characters."""
 

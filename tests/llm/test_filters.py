@@ -21,10 +21,11 @@ def test_longest_rule_decides(spark):
             "http://example.org/es/ok/2": ("example.org", "/es/ok/2", "example.org/es/ok", "allow"),
             "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
             "http://a.org": ("a.org", "", None, "allow"), "http://a.com/b.org/": ("a.com", "/b.org/", None, "allow"),
-            "http://casino.com/": ("casino.com", "/", None, "block"), "no scheme": ("", "", None, "allow"),
+            "http://casino.com/": ("casino.com", "/", None, "block"),
+            "http://my-casino.net": ("my-casino.net", "", None, "block"), "http://a.net/casino": ("a.net", "/casino", None, "allow"), "no scheme": ("", "", None, "allow"),
             None: ("", "", None, "allow"), "http://x.org/" + "é" * 9000: ("x.org", "/" + "é" * 9000, "org/", "allow")}
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
-    got = url_filter.judge_urls(pages, rules, ["*casino*/**"]).orderBy("page_id").collect()
+    got = url_filter.judge_urls(pages, rules, url_filter.host_globs(["casino"])).orderBy("page_id").collect()
     assert [(r["host"], r["path"], r["rule"], r["verdict"]) for r in got] == list(urls.values())
     assert url_filter.judge_urls(pages.limit(0), rules, []).count() == 0
 

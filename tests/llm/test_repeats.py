@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -92,7 +93,7 @@ def test_lines_on_much_of_a_site_go(spark):
     rows += [(40, "Menu\nsingle", "small"), (41, None, "big"), (42, "Menu", "big"), (43, "Menu", None)]
     pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(pages, most_pages=0.5).collect()}
-    assert got[3] == "own 3\n" and got[21] == "own 21" and got[42] == ""
+    assert got[3] == "own 3\n" and got[21] == "own 21" and got[42] == "Menu"
     assert got[40] == "Menu\nsingle" and got[41] is None and got[43] == "Menu"
 
 
@@ -106,3 +107,33 @@ def test_copies_of_a_page_keep_their_lines(spark):
     assert all(got[i] == "\n".join(lines) for i in range(30))
     assert all(got[i] == text for i, text, _ in rows if 100 <= i < 130)
     assert all(got[i] == prose(20, i) for i in [*range(200, 230), *range(300, 330)])
+
+
+def plain_drop(rows: list[tuple], most_pages: float, least_pages: int, least_kept: float) -> list[str | None]:
+    sites = {}
+    for _, text, site in rows:
+        sites.setdefault(site, set()).add(text)
+    counts = {site: Counter(x for text in texts for x in {line.strip() for line in (text or "").split("\n")})
+              for site, texts in sites.items()}
+
+    def size(text: str) -> int:
+        return len(text.replace(" ", "").replace("\n", ""))
+
+    def cleaned(text: str | None, site: str | None) -> str | None:
+        kept = [line for line in (text or "").split("\n") if not line.strip() or counts[site][line.strip()] < least_pages
+                or counts[site][line.strip()] <= most_pages * len(sites[site])]
+        return text if text is None or size("\n".join(kept)) < least_kept * size(text) else "\n".join(kept)
+
+    return [cleaned(text, site) for _, text, site in rows]
+
+
+def test_boilerplate_equals_plain_counting(spark):
+    rng = random.Random(6)
+    around = ["", " ", "\t", "\r", "\u3000"]
+    words = ["Home", "About us", "", "Terms", "© 2024"] + [prose(6, i) for i in range(60)]
+    texts = ["\n".join(rng.choice(around) + rng.choice(words[:5] if rng.random() < 0.4 else words) + rng.choice(around)
+                       for _ in range(rng.randint(1, 9))) for _ in range(200)]
+    rows = [(i, text, rng.choice(["a", "b", None])) for i, text in enumerate([*texts, texts[0], None, None, "", "Home", "Home\nHome"])]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = line_dedup.drop_boilerplate(pages, most_pages=0.1, least_pages=4).collect()
+    assert [r["text"] for r in sorted(got)] == plain_drop(rows, 0.1, 4, line_dedup.LEAST_KEPT)
