@@ -83,15 +83,23 @@ def windows(texts: DataFrame, size: int, shorter: tuple[int, ...] | list[int] =
     # Outside of functions on arrays, Spark compiles what follows.
     starts = split.select(*kept, "slots", "plain", "words", F.explode(F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).alias("at"))
 
-    def hashed(columns: list[str]) -> Column:
-        return F.xxhash64(*[F.get(c, F.col("at") + k) for k, c in enumerate(columns)])
-
-    whole = F.col("at") <= F.greatest(F.size("words") - size, F.lit(0))
-    forms = [F.when(whole, hashed(columns)) for columns in (
-        ["slots"] * size, ["plain"] + ["slots"] * (size - 1), ["plain"] * size)]
-    forms += [F.when(F.col("at") + n <= F.size("words"), hashed(["plain"] * n)) for n in shorter]
-    return starts.select(*kept, "at", F.slice("words", F.col("at") + 1, size).alias("words"), F.array_distinct(F.array(*forms)).alias("forms")) \
-        .select(*kept, "at", "words", F.explode("forms").alias("window")).where("window is not null")
+    def hashed(column: str, first: int, count: int) -> Column:
+        return F.xxhash64(*[F.get(column, F.col("at") + k) for k in range(first, count)])
+
+    slots, plain = hashed("slots", 1, size), hashed("plain", 1, size)
+    forms = [F.xxhash64(F.get(first, "at"), rest) for first, rest in (("slots", slots), ("plain", slots), ("plain", plain))]
+    if shorter:
+        whole = F.col("at") <= F.greatest(F.size("words") - size, F.lit(0))
+        forms = [F.when(whole, form) for form in forms]
+    alike = (forms[0] == forms[1]) & (forms[1] == forms[2])
+    hashes = F.when(alike, F.array(forms[0])).otherwise(F.array(*forms))
+    if shorter:
+        # Hashed like an item of so many words, whose other words are missing.
+        hashes = F.concat(hashes, F.array(*[F.when(F.col("at") + n <= F.size("words"), F.xxhash64(
+            F.get("plain", "at"), hashed("plain", 1, n))) for n in shorter]))
+    # An outer explode, as Spark would work out the hashes twice to skip empty arrays.
+    return starts.select(*kept, "at", F.slice("words", F.col("at") + 1, size).alias("words"), hashes.alias("forms")) \
+        .select(*kept, "at", "words", F.explode_outer("forms").alias("window")).where("window is not null")
 
 
 def shared_windows(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
