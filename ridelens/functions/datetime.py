@@ -51,3 +51,10 @@ def weekday_name(ts: str | Column) -> Column:
 def month_name(ts: str | Column) -> Column:
     """Full English month name, e.g. 'January'."""
     return F.date_format(col_(ts), "MMMM")
+
+
+def microseconds(ts: str | Column) -> Column:
+    """Microseconds since 1970 of a timestamp without zone, for windows that reach over a range of time."""
+    t = col_(ts)
+    minutes = F.unix_date(t.cast("date")).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")

@@ -174,11 +174,11 @@ def _sql_mean(c: str) -> str:
     return f"CAST(sum(CAST({c} AS DECIMAL(28,8))) AS DOUBLE) / nullif(count({c}), 0) AS {c}"
 
 
-_SQL_DATE = """CASE WHEN regexp_full_match(booking_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+SQL_DATE = """CASE WHEN regexp_full_match(booking_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
   THEN try_cast(split_part(booking_date, '-', 1) || '-' || lpad(split_part(booking_date, '-', 2), 2, '0')
        || '-' || lpad(split_part(booking_date, '-', 3), 2, '0') AS DATE) END"""
 
-_SQL_TIME = """CASE WHEN regexp_full_match(booking_time, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+SQL_TIME = """CASE WHEN regexp_full_match(booking_time, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
   AND CAST(split_part(booking_time, ':', 1) AS INTEGER) <= 23
   AND CAST(split_part(booking_time, ':', 2) AS INTEGER) <= 59
   AND CAST(split_part(booking_time, ':', 3) AS INTEGER) <= 59
@@ -221,8 +221,8 @@ filled AS (
     {_FILLED_FLAGS},
     {_FILLED_REASONS},
     coalesce(r.payment_method, (SELECT payment_method FROM pay)) AS payment_method,
-    {_SQL_DATE.replace("booking_date", "r.booking_date")} AS booking_date,
-    {_SQL_TIME.replace("booking_time", "r.booking_time")} AS booking_time
+    {SQL_DATE.replace("booking_date", "r.booking_date")} AS booking_date,
+    {SQL_TIME.replace("booking_time", "r.booking_time")} AS booking_time
   FROM raw r, stats s
 ),
 coded AS (

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.operators import (
-    approximate, cancellations, changes, cleaning, customers, drivers, fleet, locations,
+    approximate, cancellations, changes, cleaning, customers, demand, drivers, fleet, history, locations,
     models, outlook, profiling, quality, statistics, timeseries,
 )
+from ridelens.plans import published
 from ridelens.plans.rides import load_clean, load_deduped, load_rides, rides_of
 from ridelens.session import scratch_path, written
 from ridelens.sources import csv_files, feed, tables
@@ -106,6 +107,20 @@ def apply_booking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/bookings")
 
 
+def booking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each booking with the time in which it held; return the table."""
+    found = history.booking_history(tables.bookings(spark, data_dir), tables.booking_updates(spark, data_dir))
+    return written(found, scratch_path(spark, "booking_history"))
+
+
+def restate_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the daily figures, apply the change feed, and publish anew only the days that it changes; return these."""
+    table, deduped = scratch_path(spark, "daily_figures"), load_deduped(spark, data_dir)
+    published.restate(history.daily_figures(deduped), table)
+    changed = changes.apply_booking_changes(deduped, tables.booking_updates(spark, data_dir))
+    return published.restate(history.daily_figures(changed), table)
+
+
 def validate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per data rule in the raw bookings."""
     return quality.validate_bookings(tables.bookings(spark, data_dir),
@@ -389,6 +404,38 @@ cancellation_recovery = _over_rides(
 )
 wait_reduction_what_if = _over_rides(outlook.wait_reduction_what_if, "avg_ctat", "booking_status")
 
+
+def _over_rides_and_zones(report, *columns: str):
+    """A job that runs a report on the rides, which have only ``columns``, and the zone list."""
+
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return report(load_rides(spark, data_dir, *columns), tables.zones(spark, data_dir))
+
+    job.__name__ = report.__name__
+    job.__doc__ = report.__doc__
+    return job
+
+
+peak_waiting_riders = _over_rides_and_zones(
+    demand.peak_waiting_riders,
+    "pickup_location", "booking_ts", "avg_ctat",
+)
+minutes_since_zone_completion = _over_rides_and_zones(
+    demand.minutes_since_zone_completion,
+    "booking_id", "pickup_location", "booking_ts", "booking_status",
+)
+zone_demand_forecast = _over_rides_and_zones(demand.zone_demand_forecast, "pickup_location", "booking_date")
+
+
+def booking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each customer's sessions and the share of them that ends in a ride; return the sessions."""
+    rides = load_rides(spark, data_dir, "customer_id", "booking_ts", "booking_id", "booking_status")
+    path = scratch_path(spark, "sessions")
+    sessions = written(demand.booking_sessions(rides), f"{path}/sessions")
+    demand.sessions_with_ride(sessions).write.parquet(f"{path}/summary")
+    return sessions
+
+
 REPORTS_AT_ONCE = 8
 #: The reports that the daily run rewrites, each a function of the rides.
 DAILY_REPORTS = [

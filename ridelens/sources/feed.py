@@ -69,19 +69,19 @@ def _field(title: str) -> Column:
     return F.when(~value.isin(*MISSING_TOKENS), value)
 
 
-def records_from(classified: DataFrame) -> DataFrame:
-    """Typed raw booking records from the record lines, bound by header title."""
+def typed_fields(classified: DataFrame, *kept: str | Column) -> DataFrame:
+    """File, line number, the columns ``kept``, and the typed fields bound by header title."""
     by_column = {col: title for title, col in HEADER_TITLES.items()}
     typed = []
     for c in RAW_COLUMNS:
         v = _field(by_column[c])
         typed.append((v.try_cast("double") if c in RAW_DOUBLE_COLUMNS else v).alias(c))
-    return classified.where(F.col("kind") == "record").select("file_name", "line_no", *typed)
+    return classified.select("file_name", "line_no", *kept, *typed)
 
 
 def parse_feed_files(feed_lines: DataFrame) -> DataFrame:
     """One typed raw record per well-formed record line, with its file and line number."""
-    return records_from(classify_lines(feed_lines))
+    return typed_fields(classify_lines(feed_lines).where(F.col("kind") == "record"))
 
 
 def malformed_lines(feed_lines: DataFrame) -> DataFrame:
