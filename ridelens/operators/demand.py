@@ -120,10 +120,10 @@ FROM numbered GROUP BY customer_id, n
 PEAK_WAITING_RIDERS_SQL = over_rides(f"""
 , waits AS (SELECT zone_name, booking_ts AS a, booking_ts + to_seconds(round(avg_ctat * 60)) AS b FROM {_SQL_ZONED}
   WHERE booking_ts IS NOT NULL AND avg_ctat > 0),
-tried AS (SELECT DISTINCT zone_name, unnest([a, date_trunc('day', a)]) AS at FROM waits),
-counted AS (SELECT t.zone_name, t.at, count(w.a) AS n FROM tried t LEFT JOIN waits w
-  ON w.zone_name = t.zone_name AND w.a <= t.at AND w.b > t.at GROUP BY ALL)
-SELECT zone_name, at::DATE AS booking_date, max(n) AS peak_riders, arg_max(at, (n, -epoch_us(at))) AS peak_at FROM counted GROUP BY ALL
+tried AS (SELECT DISTINCT zone_name, unnest([a, date_trunc('day', a)]) AS moment FROM waits),
+counted AS (SELECT t.zone_name, moment, count(w.a) AS n FROM tried t LEFT JOIN waits w
+  ON w.zone_name = t.zone_name AND w.a <= moment AND w.b > moment GROUP BY ALL)
+SELECT zone_name, moment::DATE AS booking_date, max(n) AS peak_riders, arg_max(moment, (n, -epoch_us(moment))) AS peak_at FROM counted GROUP BY ALL
 """)
 
 # DuckDB reference: an as-of join on strictly earlier completed rides.

@@ -75,12 +75,12 @@ BOOKING_HISTORY_SQL = f"""
 WITH records AS (SELECT DISTINCT ON (booking_id, feed_offset) * FROM bookings),
 latest AS ({DEDUPE_BOOKINGS_SQL.replace("FROM bookings", "FROM records")}),
 events AS (
-  SELECT {", ".join(RAW_COLUMNS)}, 0 AS step, received_at AS at, received_at AS place, feed_offset AS number, 'record' AS kind FROM records
+  SELECT {", ".join(RAW_COLUMNS)}, 0 AS step, received_at AS moment, received_at AS place, feed_offset AS number, 'record' AS kind FROM records
   UNION ALL
   SELECT {", ".join(("u." if c in UPDATE_VALUE_COLUMNS else "l.") + c for c in RAW_COLUMNS)}, 1, updated_at, NULL, change_seq, lower(change_type)
   FROM (SELECT DISTINCT ON (booking_id, change_seq) * FROM booking_updates) u JOIN latest l USING (booking_id)
   WHERE lower(change_type) IN ('update', 'delete')),
-timed AS (SELECT *, max(at) OVER (PARTITION BY booking_id ORDER BY step, place, number) AS valid_from FROM events),
+timed AS (SELECT *, max(moment) OVER (PARTITION BY booking_id ORDER BY step, place, number) AS valid_from FROM events),
 spans AS (SELECT *, lead(valid_from) OVER (PARTITION BY booking_id ORDER BY step, place, number) AS valid_to FROM timed)
 SELECT {", ".join(RAW_COLUMNS)}, CAST(row_number() OVER (PARTITION BY booking_id ORDER BY step, place, number) AS INTEGER) AS version,
   CASE WHEN step = 1 THEN number END AS change_seq, valid_from, valid_to
@@ -90,8 +90,8 @@ FROM spans WHERE kind <> 'delete'
 
 def _sql_figures(table: str) -> str:
     fare = "sum(CASE WHEN booking_status = 'Completed' AND NOT isnan(booking_value) THEN booking_value ELSE 0 END)"
-    return (f"SELECT {SQL_DATE} AS booking_date, count(*) AS n, count(*) FILTER (booking_status = 'Completed') AS c, {fare} AS f "
-            f"FROM ({table}) GROUP BY 1 HAVING {SQL_DATE} IS NOT NULL")
+    return (f"SELECT day AS booking_date, count(*) AS n, count(*) FILTER (booking_status = 'Completed') AS c, {fare} AS f "
+            f"FROM (SELECT *, {SQL_DATE} AS day FROM ({table})) WHERE day IS NOT NULL GROUP BY 1")
 
 
 # DuckDB reference: days whose figures differ before and after the change feed.

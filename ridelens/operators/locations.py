@@ -184,6 +184,34 @@ ORDER BY bookings DESC, {loc} LIMIT 10
 """)
 
 
+#: Edits up to which a location is taken for a misspelt zone.
+MOST_EDITS = 2
+
+
+def suggest_zones(locations: DataFrame, zones: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
+    """The rows of ``locations`` with ``suggested_zone``, the zone_name nearest to ``location``, and ``edits``.
+
+    Both are null if more edits are needed; of zones equally near the first by name is taken. A
+    zone's name is cut into one piece more than the edits allowed, so that one piece at
+    least is unchanged in the location. Only zones found by such a piece are compared.
+    """
+    pieces = most_edits + 1
+    name = zone_key("zone_name")
+    cuts = [F.floor(F.length(name) * i / pieces).cast("int") for i in range(pieces + 1)]
+    index = zones.select("zone_name", name.alias("_name"), F.explode(F.array(*[
+        F.substring(name, a + 1, b - a) for a, b in zip(cuts, cuts[1:])])).alias("_piece"))
+    sizes = [row["size"] for row in index.select(F.length("_piece").alias("size")).distinct().collect()]
+    longest = one_value(index.select(F.max(F.length("_name")))) + most_edits
+    texts = locations.select("location", zone_key("location").alias("_text")).distinct().where(F.length("_text") <= longest)
+    starts, size = F.sequence(F.lit(1), F.length("_text") + 1), F.array(*map(F.lit, sizes))
+    parts = F.flatten(F.transform(size, lambda n: F.transform(starts, lambda at: F.substring(F.col("_text"), at, n))))
+    found = texts.withColumn("_piece", F.explode(F.array_distinct(parts))).join(index, "_piece") \
+        .withColumn("edits", F.levenshtein("_text", "_name", most_edits)).where("edits >= 0") \
+        .groupBy("location").agg(F.min(F.struct("edits", "zone_name")).alias("best"))
+    return locations.join(found, "location", "left") \
+        .select(locations["*"], F.col("best.zone_name").alias("suggested_zone"), F.col("best.edits").alias("edits"))
+
+
 # DuckDB reference: busiest pickup locations.
 TOP_PICKUP_LOCATIONS_SQL = _location_summary_sql("pickup_location")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators import (
     approximate, cancellations, changes, cleaning, customers, demand, drivers, fleet, history, locations,
-    models, outlook, profiling, quality, statistics, timeseries,
+    models, outlook, profiling, quality, shared_riders, statistics, timeseries,
 )
 from ridelens.plans import published
 from ridelens.plans.rides import load_clean, load_deduped, load_rides, rides_of
@@ -427,6 +427,13 @@ minutes_since_zone_completion = _over_rides_and_zones(
 zone_demand_forecast = _over_rides_and_zones(demand.zone_demand_forecast, "pickup_location", "booking_date")
 
 
+def riders_shared_by_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of riders per zone and month, and estimate from these the riders that zones share."""
+    zones = tables.zones(spark, data_dir)
+    summaries = shared_riders.rider_summaries(load_rides(spark, data_dir, "pickup_location", "customer_id", "booking_date"), zones)
+    return shared_riders.shared_riders_by_period(written(summaries, scratch_path(spark, "rider_summaries")), zones)
+
+
 def booking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each customer's sessions and the share of them that ends in a ride; return the sessions."""
     rides = load_rides(spark, data_dir, "customer_id", "booking_ts", "booking_id", "booking_status")

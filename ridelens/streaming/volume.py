@@ -58,8 +58,8 @@ def daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 # DuckDB reference: counts of the latest record of each booking.
 DAILY_COUNTS_SQL = f"""
-SELECT {SQL_DATE} AS booking_date, count(*) AS bookings,
+SELECT day AS booking_date, count(*) AS bookings,
   count(*) FILTER (booking_status = 'Completed') AS completed,
   count(*) FILTER (booking_status IN ('Cancelled by Driver', 'Cancelled by Customer')) AS cancelled
-FROM ({DEDUPE_BOOKINGS_SQL}) GROUP BY 1 HAVING {SQL_DATE} IS NOT NULL
+FROM (SELECT *, {SQL_DATE} AS day FROM ({DEDUPE_BOOKINGS_SQL})) WHERE day IS NOT NULL GROUP BY 1
 """
