@@ -21,7 +21,8 @@ several such strings goes once. The result is exact up to 64-bit hashes.
 
 Null texts are empty. Documents without a doc_id come last. Documents that share
 a doc_id but not their text are ordered by a hash of the text; repeated rows are
-one document and are judged alike.
+one document and are judged alike. Very long texts are searched whole, other columns
+play no part, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -290,7 +291,10 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, most_runs: int = MOST
     unlike = runs.where("context is not null and first")
     found = known.union(_merged(_contexts(docs, unlike.where("not crowded"), length), length))
     crowded = unlike.where("crowded")
-    return found if crowded.isEmpty() else found.union(_compared_singly(_contexts(docs, crowded, length), length))
+    if crowded.isEmpty():
+        return found
+    # Written, as two steps read them and the texts would be shuffled for each.
+    return found.union(_compared_singly(written(_contexts(docs, crowded, length), "crowded-runs"), length))
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, most_runs: int = MOST_RUNS) -> DataFrame:
