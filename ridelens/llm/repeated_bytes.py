@@ -221,12 +221,12 @@ def repeated_in_contexts(contexts: list[bytes], leads: np.ndarray, length: int)
 
 
 def _contexts(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """(anchor, doc_id, text_key, start, lead, text): the bytes of each run."""
+    """(anchor, crowded, doc_id, text_key, start, lead, text): the bytes of each run."""
     asked = runs.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")) \
-        .agg(F.collect_set(F.struct("anchor", "start", "size", "lead")).alias("runs"))
+        .agg(F.collect_set(F.struct("anchor", "crowded", "start", "size", "lead")).alias("runs"))
     rows = docs.select("doc_id", text_key().alias("text_key"), F.col("text").cast("binary").alias("text"))
     return rows.join(asked, same_row(rows, asked)).select("doc_id", "text_key", "text", F.explode("runs").alias("run")) \
-        .select("run.anchor", "doc_id", "text_key", "run.start", "run.lead",
+        .select("run.anchor", "run.crowded", "doc_id", "text_key", "run.start", "run.lead",
                 F.substring("text", F.col("run.start") + 1, F.col("run.size") + length - 1).alias("text"))
 
 
@@ -288,13 +288,11 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, most_runs: int = MOST
     known = runs.where("context is null or not first").select(
         "doc_id", "text_key", "start",
         (F.col("start") + F.col("size") + F.when(F.col("context").isNull(), 0).otherwise(length - 1)).alias("end"))
-    unlike = runs.where("context is not null and first")
-    found = known.union(_merged(_contexts(docs, unlike.where("not crowded"), length), length))
+    # Written, as several steps read them, and the texts would be shuffled for each.
+    unlike = written(_contexts(docs, runs.where("context is not null and first"), length), "unlike-runs")
+    found = known.union(_merged(unlike.where("not crowded"), length))
     crowded = unlike.where("crowded")
-    if crowded.isEmpty():
-        return found
-    # Written, as two steps read them and the texts would be shuffled for each.
-    return found.union(_compared_singly(written(_contexts(docs, crowded, length), "crowded-runs"), length))
+    return found if crowded.isEmpty() else found.union(_compared_singly(crowded, length))
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, most_runs: int = MOST_RUNS) -> DataFrame:
