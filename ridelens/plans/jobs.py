@@ -8,6 +8,7 @@ the session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,8 @@ from ridelens.operators import (
 )
 from ridelens.plans import published
 from ridelens.plans.rides import load_clean, load_deduped, load_rides, rides_of
-from ridelens.session import scratch_path, written
-from ridelens.sources import csv_files, feed, tables
+from ridelens.session import checkpoint_root, scratch_path, written
+from ridelens.sources import batches, csv_files, feed, tables
 
 # ---- sources, cleaning and merges -------------------------------------------------
 
@@ -63,8 +64,7 @@ def export_indexed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "cleaned_csv")
     indexed = csv_files.write_indexed_csv(load_clean(spark, data_dir), path, ["booking_id"])
     back = csv_files.read_indexed_csv(spark, path)
-    lost = indexed.exceptAll(back).limit(1).count()
-    if lost:
+    if indexed.count() != back.count() or not indexed.exceptAll(back).isEmpty():
         raise ValueError(f"the CSV files in {path} do not give back every row that was written")
     return back
 
@@ -444,6 +444,7 @@ def booking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPORTS_AT_ONCE = 8
+REPORTS_SCHEMA = "report string, rows long, path string"
 #: The reports that the daily run rewrites, each a function of the rides.
 DAILY_REPORTS = [
     fleet.status_distribution, fleet.vehicle_stats, fleet.vehicle_profitability, fleet.vehicle_class_yield,
@@ -464,27 +465,43 @@ DAILY_REPORTS = [
     statistics.wait_box_by_status, statistics.efficiency_box_by_vehicle, statistics.rating_histograms,
     statistics.rating_hexbin, statistics.efficiency_rating_density,
     outlook.customer_retention_cohorts, outlook.surge_pricing_effect, outlook.cancellation_recovery,
-    outlook.wait_reduction_what_if,
+    outlook.wait_reduction_what_if, statistics.clip_outliers, models.fare_model,
+    approximate.approx_distinct_riders_by_zone, approximate.approx_fare_quantiles_by_vehicle, approximate.frequent_routes,
 ]
 
 
-def daily_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the bookings once, write the rides and every report on them; one row per report with its rows and path."""
-    root = scratch_path(spark, "reports")
-    bookings = written(load_deduped(spark, data_dir), f"{root}/bookings")
-    rides = written(rides_of(bookings, tables.category_codes(spark, data_dir)), f"{root}/rides")
-    zones = tables.zones(spark, data_dir)
+def refresh_reports(rides: DataFrame, zones: DataFrame, root: str) -> DataFrame:
+    """Write every report on the rides under ``root``; one row per report with its rows and path.
+
+    The new reports become the current ones together, once all are written; see ``current_reports``.
+    """
+    spark, folder = rides.sparkSession, f"{root}/{uuid.uuid4().hex}"
     reports = {report.__name__: report for report in DAILY_REPORTS}
     reports["zone_area_revenue"] = lambda rides: locations.zone_area_revenue(rides, zones)
 
     def refresh(name: str) -> tuple[str, int, str]:
-        path = f"{root}/{name}"
+        path = f"{folder}/{name}"
         return name, written(reports[name](rides), path).count(), path
 
     # Reports don't depend on each other, so Spark gets several at a time.
     with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
-        rows = list(pool.map(refresh, reports))
-    return spark.createDataFrame(rows, "report string, rows long, path string")
+        rows = spark.createDataFrame(list(pool.map(refresh, reports)), REPORTS_SCHEMA)
+    batches.add_batch(rows, f"{root}/current", max(batches.live_folders(spark, f"{root}/current"), default=-1) + 1)
+    return rows
+
+
+def current_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The reports of the last refresh under ``root`` that was completed."""
+    folders = batches.live_folders(spark, f"{root}/current")
+    return spark.read.schema(REPORTS_SCHEMA).parquet(folders[max(folders)])
+
+
+def daily_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the bookings once and refresh every report on them; return the list of current reports."""
+    root = f"{checkpoint_root(spark)}/daily_reports"
+    bookings = written(load_deduped(spark, data_dir), scratch_path(spark, "bookings"))
+    rides = written(rides_of(bookings, tables.category_codes(spark, data_dir)), scratch_path(spark, "rides"))
+    return refresh_reports(rides, tables.zones(spark, data_dir), root)
 
 
 def zone_area_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,5 +512,6 @@ def zone_area_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation probability of every booking from a model fitted on earlier bookings."""
-    scored, _ = models.cancellation_risk_model(load_rides(spark, data_dir))
-    return scored
+    rides = load_rides(spark, data_dir, "booking_id", "booking_date", "booking_status", "avg_ctat", "avg_vtat", "pickup_hour",
+                       "vehicle_type", "pickup_location")
+    return models.cancellation_risk_model(rides, tables.zones(spark, data_dir))

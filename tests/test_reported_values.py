@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ridelens.functions.binning import bucket_fixed
 from ridelens.functions.datetime import parse_time
-from ridelens.operators import outlook, statistics
+from ridelens.operators import models, outlook, profiling, statistics
 from ridelens.schema import CLEAN_SCHEMA, HEADER_TITLES
 from ridelens.sources import csv_files, feed
 
@@ -38,11 +39,12 @@ def test_time_with_a_line_break_is_no_time(spark):
 
 
 def test_csv_gives_every_text_back(spark, tmp_path):
-    texts = ["a\nb", "c\r\nd", "", None, 'q"u"o', "back\\slash", "%0A", " blanks ", "a,b", "\\"]
+    texts = ["50% off", "100%\n", "%25", "a\nb", "c\r\nd", "", None, 'q"u"o', "back\\slash", "%0A", " blanks ", "a,b", "\\"]
     empty = {f.name: None for f in CLEAN_SCHEMA.fields}
-    rows = [tuple((empty | {"booking_id": f"B{i}", "pickup_location": t}).values()) for i, t in enumerate(texts)]
+    rows = [tuple((empty | {"booking_id": f"B{i:02}", "pickup_location": t}).values()) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, CLEAN_SCHEMA).repartition(3)
     csv_files.write_indexed_csv(df, str(tmp_path / "out"))
+    assert any("50% off" in part.read_text() for part in (tmp_path / "out").glob("part-*"))
     back = csv_files.read_indexed_csv(spark, str(tmp_path / "out")).orderBy("row_index").collect()
     assert [(r["row_index"], r["pickup_location"]) for r in back] == list(enumerate(texts))
 
@@ -97,3 +99,26 @@ def test_shorter_waits_move_rides_between_buckets(spark):
 def test_fares_are_held_against_the_usual_rate(spark):
     (row,) = outlook.surge_pricing_effect(rides(spark).withColumn("pickup_hour", F.lit(8))).collect()
     assert (row["rides"], row["completion_rate"], row["fare_index"]) == (6, 50.0, 1.0)
+
+
+def test_fixed_buckets_are_closed_on_the_right(spark):
+    values = spark.createDataFrame([(x,) for x in (0.0, 0.1, 5.0, 5.1, 10.0, 10.1, None)], "v double").coalesce(1)
+    assert [r[0] for r in values.select(bucket_fixed("v", [0, 5, 10], ["a", "b"])).collect()] == [None, "a", "a", "b", "b", None, None]
+
+
+def test_a_column_without_values_is_described_by_nulls(spark):
+    rows = spark.createDataFrame([(1.0, None), (3.0, float("nan"))], "x double, y double")
+    got = {r["column_name"]: tuple(r)[1:] for r in profiling.profile_describe(rows, ["x", "y"]).collect()}
+    assert got["x"][:2] == (2, 2.0) and got["x"][3:] == (1.0, 1.5, 2.0, 2.5, 3.0) and got["y"] == (None,) * 8
+
+
+def test_risk_grows_with_the_wait(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [(f"B{i}", day + dt.timedelta(days=i % 100), "Cancelled by Driver" if i % 4 == 0 else "Completed", 30.0 if i % 4 == 0 else 5.0 + i % 3,
+             5.0, i % 24, "XL", f"text {i}") for i in range(400)]
+    rides = spark.createDataFrame(rows, "booking_id string, booking_date date, booking_status string, avg_ctat double, avg_vtat double, "
+                                  "pickup_hour int, vehicle_type string, pickup_location string")
+    zones = spark.createDataFrame([(1, "Text 1", "a", "transit")], "zone_id long, zone_name string, area string, kind string")
+    found = models.cancellation_risk_model(rides, zones).collect()
+    assert len(found) == 400 and found[0]["held_out_auc"] == 1.0
+    assert min(r["cancel_probability"] for r in found if r["cancelled"]) > max(r["cancel_probability"] for r in found if not r["cancelled"])
