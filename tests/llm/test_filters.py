@@ -1,4 +1,4 @@
-"""URL rules, toxic texts, benchmark items, and the pipeline as a whole."""
+"""URL rules, toxic texts and benchmark items."""
 
 from __future__ import annotations
 
