@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import (
-    exact_mean, exact_sum, percent, round_half_even, safe_div, sum_or_zero,
+    exact_mean, exact_sum, percent, round_half_even, safe_div,
 )
 from ridelens.operators.features import over_rides
 from ridelens.operators.timeseries import is_completed

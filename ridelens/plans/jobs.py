@@ -12,7 +12,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridelens.operators import (
     approximate, cancellations, changes, cleaning, customers, demand, drivers, fleet, history, locations,
