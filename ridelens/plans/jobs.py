@@ -8,14 +8,16 @@ the session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelens.operators import (
-    approximate, cancellations, changes, cleaning, customers, demand, drivers, fleet, history, locations,
-    models, outlook, profiling, quality, shared_riders, statistics, timeseries,
+    approximate, cancellations, changes, cleaning, customers, demand, drivers, fleet, history, idle_drivers,
+    locations, models, outlook, payouts, profiling, quality, shared_riders, statistics, timeseries, track_record,
 )
 from ridelens.plans import published
 from ridelens.plans.rides import load_clean, load_deduped, load_rides, rides_of
@@ -120,6 +122,18 @@ def restate_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.restate(history.daily_figures(changed), table)
 
 
+def driver_weekly_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle what drivers are owed for every week up to the last event; return the settled weeks."""
+    bookings, updates = tables.bookings(spark, data_dir), tables.booking_updates(spark, data_dir)
+    table = scratch_path(spark, "driver_payouts")
+    events = bookings.select(F.col("received_at").alias("at")).union(updates.select("updated_at"))
+    last = events.agg(F.max("at").cast("date").alias("last")).first()["last"]
+    if last is not None:
+        monday = last + dt.timedelta(days=7 - last.weekday())
+        published.settle_weeks(payouts.weekly_payouts(history.booking_history(bookings, updates)), table, monday)
+    return batches.read_batches(spark, table, payouts.PAYOUTS_SCHEMA)
+
+
 def validate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per data rule in the raw bookings."""
     return quality.validate_bookings(tables.bookings(spark, data_dir),
@@ -401,6 +415,7 @@ cancellation_recovery = _over_rides(
     outlook.cancellation_recovery,
     "booking_status", "booking_ts", "booking_value", "customer_id", "booking_id",
 )
+customer_return_forecast = _over_rides(outlook.customer_return_forecast, "customer_id", "booking_date")
 wait_reduction_what_if = _over_rides(outlook.wait_reduction_what_if, "avg_ctat", "booking_status")
 
 
@@ -424,6 +439,16 @@ minutes_since_zone_completion = _over_rides_and_zones(
     "booking_id", "pickup_location", "booking_ts", "booking_status",
 )
 zone_demand_forecast = _over_rides_and_zones(demand.zone_demand_forecast, "pickup_location", "booking_date")
+idle_driver_what_if = _over_rides_and_zones(
+    idle_drivers.idle_driver_what_if,
+    "booking_id", "driver_id", "booking_ts", "booking_status", "pickup_location", "drop_location",
+)
+
+
+def booking_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the 30-day record behind each booking as a table; return the table."""
+    rides = load_rides(spark, data_dir, "booking_id", "booking_ts", "booking_status", "customer_id", "driver_id", "pickup_location")
+    return written(track_record.booking_risk_features(rides), scratch_path(spark, "booking_risk_features"))
 
 
 def riders_shared_by_zones(spark: SparkSession, data_dir: str) -> DataFrame:

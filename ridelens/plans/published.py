@@ -1,12 +1,14 @@
-"""Published daily figures, of which only changed days are written again.
+"""Published figures that later runs leave as they are, except for what changed.
 
-A restatement adds new rows for the days that it changes. Readers take the latest row of
+Daily figures: a restatement adds new rows for the days that it changes. Readers take the latest row of
 each day, so all other days stay as they were, and a restatement without changes
-writes nothing.
+writes nothing. Weekly payouts: every week is settled once and never written again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,13 @@ def restate(figures: DataFrame, table: str) -> DataFrame:
         add_batch(days.select("booking_date", *[F.col(f"{c}_after").alias(c) for c in ("bookings", "completed", "completed_fare")],
                               F.lit(revision).cast("long").alias("revision")), table, revision)
     return days
+
+
+def settle_weeks(payouts: DataFrame, table: str, until: dt.date) -> None:
+    """Add the weeks before ``until``, a Monday, that are not settled yet; settling them again changes nothing."""
+    # A batch is numbered by the day up to which it settles.
+    day = (until - dt.date(1970, 1, 1)).days
+    settled = max(live_folders(payouts.sparkSession, table), default=None)
+    weeks = F.unix_date("week_start")
+    new = weeks < day if settled is None else (weeks < day) & (weeks >= settled)
+    add_batch(payouts.where(new), table, day)

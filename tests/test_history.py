@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from ridelens.operators import changes, dedupe, history
+from ridelens.operators import changes, dedupe, history, payouts
 from ridelens.plans import published
 from ridelens.schema import BOOKING_UPDATES_SCHEMA, BOOKINGS_SCHEMA
 from ridelens.sources import batches, feed, ingest
@@ -56,6 +56,25 @@ def test_only_changed_days_are_published_again(spark, tmp_path):
     assert sorted(map(tuple, published.published_figures(spark, path).collect())) == sorted(map(tuple, after.collect()))
 
 
+def test_corrections_are_paid_in_their_own_week(spark, tmp_path):
+    week = 7 * 24
+    bookings = [record("a", 0, 1, driver_id="d", booking_value=100.0), record("b", 1, 2, driver_id="d", booking_value=10.0),
+                record("c", 1, 3, driver_id="e", booking_value=float("nan")), record("f", 1, 4, booking_value=9.0)]
+    events = [change("a", week, 5, booking_status="Completed", booking_value=60.0), change("b", 2 * week, 6, "delete")]
+    found = payouts.weekly_payouts(history.booking_history(
+        table(spark, BOOKINGS_SCHEMA, bookings), table(spark, BOOKING_UPDATES_SCHEMA, events)))
+    first = dt.date(2024, 2, 26)
+    weeks = [first + dt.timedelta(days=7 * n) for n in range(3)]
+    want = [("d", weeks[0], 82.5, 0.0, 82.5), ("d", weeks[1], 0.0, -30.0, -30.0), ("d", weeks[2], 0.0, -7.5, -7.5)]
+    assert sorted(map(tuple, found.collect())) == want
+    path = str(tmp_path / "payouts")
+    for until, settled in ((weeks[1], 1), (weeks[1], 1), (weeks[2], 2), (weeks[2] + dt.timedelta(days=7), 3), (weeks[1], 3)):
+        before = set(batches.live_folders(spark, path).values())
+        published.settle_weeks(found, path, until)
+        assert before <= set(batches.live_folders(spark, path).values())
+        assert sorted(map(tuple, batches.read_batches(spark, path, payouts.PAYOUTS_SCHEMA).collect())) == want[:settled]
+
+
 HEADER = "Booking ID,Date,Pickup Location"
 FILES = {"f1": [HEADER, "a,2024-1-1,X", "broken"], "f2": ["Date,Booking ID,Pickup Location", "2024-1-2,a,Y", "", "2024-1-2,n,Z"],
          "f3": [HEADER, "n,2024-1-3,W", "a,b,c,d"], "f4": [HEADER]}
