@@ -36,8 +36,6 @@ TRAINING_ROWS = 20_000
 #: Smallest hashes kept of a text, and the share that near copies have in common; two thirds mean texts half alike.
 SKETCH_HASHES = 16
 COPY_SHARE = 2 / 3
-#: Telling words and beginnings that are kept, at most, the surest first.
-FEATURES_KEPT = 50_000
 #: Lengths of the beginnings that are looked at.
 BEGINNINGS = (4, 5, 6)
 #: Expected number of words that seem telling by chance.
@@ -227,10 +225,9 @@ def word_weights(texts: DataFrame, costs: list[list[float]]) -> tuple[dict[str,
         + F.when(clean > 0, clean * F.log(clean / (F.col("all") * (1 - share)))).otherwise(0.0)
     sure = F.when(F.col("feature").endswith("."), LEAST_SURE).otherwise(LEAST_SURE_BEGINNING)
     weight = (F.col("toxic") + share) / (F.col("all") + 1)
-    telling = counts.where(weight >= F.greatest(sure, F.lit(share))) \
-        .withColumns({"evidence": evidence, "weight": weight}) \
-        .where(F.col("evidence") > math.log(looked_at / CHANCE_FINDS)) \
-        .orderBy(F.desc("evidence"), "feature").limit(FEATURES_KEPT)
+    # All of them are kept: each needs several toxic texts of the bounded sample, so few words pass.
+    telling = counts.where((weight >= F.greatest(sure, F.lit(share))) & (evidence > math.log(looked_at / CHANCE_FINDS))) \
+        .select("feature", weight.alias("weight"))
     return {r["feature"]: r["weight"] for r in telling.collect()}, share
 
 

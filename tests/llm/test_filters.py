@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import fnmatch
+import itertools
+import math
 import random
 
 import numpy as np
@@ -42,6 +44,23 @@ def test_globs_over_several_words_equal_plain_matching():
     assert found.tolist() == [[fnmatch.fnmatchcase(t, g.replace("**", "*")) for g in globs] for t in texts]
 
 
+def test_restored_word_is_the_likeliest_of_all_readings():
+    rng = random.Random(3)
+    costs = toxicity.letter_costs(np.random.default_rng(3).integers(0, 50, toxicity.SYMBOLS ** 3))
+
+    def cost(letters: str) -> float:
+        codes = [0, 0, *map(toxicity.symbol, letters), 0]
+        return sum(costs[a * toxicity.SYMBOLS + b][c] for a, b, c in zip(codes, codes[1:], codes[2:]))
+
+    for _ in range(300):
+        word = "".join(rng.choices("aabo013$!*-é", k=rng.randint(1, 6)))
+        read = {}
+        for choice in itertools.product(*(toxicity.readings(sign, before) for sign, before in zip(word, ["", *word]))):
+            letters = "".join(letter for letter, _ in choice)
+            read[letters] = min(read.get(letters, math.inf), sum(x for _, x in choice) + cost(letters))
+        assert math.isclose(read[toxicity.restore(word, costs)], min(read.values()))
+
+
 def test_disguised_insults_are_found(spark):
     texts = [(i, prose(40, i) + (f" {INSULTS[i % 3]} {prose(5, i + 5000)}" if i % 4 == 0 else "")) for i in range(400)]
     disguised = ["bl0ckhead", "n i n c o m p o o p", "dunderpaaate", "d-u-n-d-e-r-p-a-t-e", "(Blockhead)!"]

@@ -88,6 +88,28 @@ def test_short_sentences_at_the_end_of_a_repeated_run_go(spark):
     assert rows[3].split() == f"{prose(9, 1)} {prose(40, 2)}".split()
 
 
+def test_removed_sentences_equal_comparing_all_runs(spark):
+    rng, pool = random.Random(9), [" ".join(f"s{i}w{k}" for k in range(i % 13 + 1)) + "." for i in range(40)]
+    texts = {i: [pool[(at + k) % 40] for at in rng.choices(range(40), k=rng.randint(0, 6)) for k in range(rng.randint(1, 5))] for i in range(60)}
+    runs = []
+    for doc_id, found in texts.items():
+        for i in range(len(found)):
+            # The shortest long enough run that starts at the sentence, and the one that ends at it.
+            ahead = [(i, j) for j in range(i + 1, len(found))]
+            back = [(j, i) for j in range(i - 1, -1, -1)]
+            for choices in (ahead, back):
+                enough = [(a, b) for a, b in choices if len(" ".join(found[a:b + 1]).split()) >= 20]
+                runs += [(" ".join(found[a:b + 1]), doc_id, a, b) for a, b in enough[:1]]
+    first, gone = {}, set()
+    for words, doc_id, a, b in sorted(runs, key=lambda run: run[1:]):
+        if first.setdefault(words, (doc_id, a)) != (doc_id, a):
+            gone.update((doc_id, i) for i in range(a, b + 1))
+    docs = documents(spark, [(i, " ".join(found)) for i, found in texts.items()])
+    got = {r["doc_id"]: r["text"].split() for r in sentence_spans.remove_repeated_spans(docs).collect()}
+    assert got == {i: " ".join(x for n, x in enumerate(found) if (i, n) not in gone).split() for i, found in texts.items()}
+    assert 0 < len(gone) < sum(map(len, texts.values()))
+
+
 def test_lines_on_much_of_a_site_go(spark):
     rows = [(i, f"Menu\nown {i}\n\n Menu ", "big") for i in range(8)] + [(i, f"Menu\nown {i}", "wide") for i in range(20, 26)]
     rows += [(40, "Menu\nsingle", "small"), (41, None, "big"), (42, "Menu", "big"), (43, "Menu", None)]
