@@ -6,11 +6,12 @@ import heapq
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.datetime import microseconds
 from ridelens.operators.demand import in_zones
+from ridelens.operators.timelines import next_within
 from ridelens.operators.timeseries import is_completed
 
 #: Hours after its booking at which a ride is over, and at which its driver has left the zone.
@@ -29,12 +30,8 @@ def idle_spells(rides: DataFrame) -> DataFrame:
     # Of bookings at the same time only the last can leave the driver idle.
     last = F.max(F.struct("booking_id", is_completed().alias("completed"), "drop_location")).alias("last")
     stops = rides.where("driver_id is not null and booking_ts is not null").groupBy("driver_id", "booking_ts").agg(last)
-    # A next ride counts only within hours, so each day also gets the first ones of the day after.
-    own = F.col("booking_ts").cast("date")
-    days = F.array_distinct(F.array(own, _later("booking_ts", -IDLE_UNTIL).cast("date")))
-    following = F.lead("booking_ts").over(Window.partitionBy("driver_id", "day").orderBy("booking_ts"))
-    free = stops.withColumn("day", F.explode(days)).withColumn("next", following) \
-        .where((F.col("day") == own) & F.col("last.completed")).withColumn("idle_from", _later("booking_ts", IDLE_FROM))
+    free = next_within(stops, "driver_id", ["booking_ts"], IDLE_UNTIL, F.col("booking_ts"), "next") \
+        .where("last.completed").withColumn("idle_from", _later("booking_ts", IDLE_FROM))
     midnight = F.date_add(F.col("idle_from").cast("date"), 1).cast("timestamp_ntz")
     return free.select("last.drop_location", "idle_from", F.least("next", _later("booking_ts", IDLE_UNTIL), midnight).alias("idle_until")) \
         .where("idle_from < idle_until")

@@ -63,6 +63,22 @@ def test_idle_drivers_serve_as_many_as_any_assignment(spark, seed):
     assert any(0 < served < asked for asked, served in want.values())
 
 
+def test_recovered_riders_equal_a_plain_loop(spark):
+    rows = [(*r, float(n)) for n, r in enumerate(made_up_rides(5, [5, 60, 720]))]
+    want = {"customer": [0, 0, 0.0], "driver": [0, 0, 0.0]}
+    timed = sorted((r for r in rows if r[1] and r[3]), key=lambda r: (r[3], r[0]))
+    for n, r in enumerate(timed):
+        if (r[4] or "").startswith("Cancelled"):
+            counts = want[r[4].split()[-1].lower()]
+            counts[0] += 1
+            following = next((x for x in timed[n + 1:] if x[1] == r[1]), None)
+            if following and following[4] == "Completed" and following[3] - r[3] <= dt.timedelta(hours=24):
+                counts[1:] = counts[1] + 1, counts[2] + following[-1]
+    found = outlook.cancellation_recovery(spark.createDataFrame(rows, SCHEMA + ", booking_value double").repartition(4)).collect()
+    assert {r["party"]: [r["cancelled"], r["recovered"], r["recovered_fare"]] for r in found} == want
+    assert all(0 < recovered < cancelled for cancelled, recovered, _ in want.values())
+
+
 def test_record_counts_only_the_hours_before(spark):
     rows = made_up_rides(4, [60, 720, 1440], 300)
     want = {}
