@@ -42,3 +42,11 @@ def folder(spark, tmp_path) -> str:
 def test_dedupe_sorts_only_after_the_shuffle(spark):
     plan = plan_of(dedupe.dedupe_bookings(bookings(spark)))
     assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
+
+
+@pytest.mark.parametrize("job", [jobs.clean_bookings])
+def test_jobs_on_current_records_sort_only_after_the_shuffle(spark, folder, monkeypatch, job):
+    plans, load = [], dedupe.latest_per_key
+    monkeypatch.setattr(dedupe, "latest_per_key", lambda *args: plans.append(plan_of(load(*args))) or load(*args))
+    job(spark, folder)
+    assert plans and all("Sort" not in plan[plan.index("Exchange"):] for plan in plans)
