@@ -44,7 +44,7 @@ def test_dedupe_sorts_only_after_the_shuffle(spark):
     assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
 
 
-@pytest.mark.parametrize("job", [jobs.clean_bookings, jobs.quarantine_bad_bookings])
+@pytest.mark.parametrize("job", [jobs.clean_bookings, jobs.quarantine_bad_bookings, jobs.ride_features])
 def test_jobs_on_current_records_sort_only_after_the_shuffle(spark, folder, monkeypatch, job):
     plans, load = [], dedupe.latest_per_key
     monkeypatch.setattr(dedupe, "latest_per_key", lambda *args: plans.append(plan_of(load(*args))) or load(*args))
