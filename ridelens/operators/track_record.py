@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.functions.datetime import microseconds
 from ridelens.operators.cancellations import is_cancelled
 from ridelens.operators.features import over_rides
-from ridelens.operators.timelines import running_figures
 
 #: Hours before a booking that its record covers.
 RECORD_HOURS = 720
+#: A stretch of time is so many times as long as a record.
+STRETCH = 4
 #: By party: the column that names it, the status that speaks against it, and what such rides are called.
 PARTIES = {
     "customer": ("customer_id", "Cancelled by Customer", "cancels"),
@@ -26,24 +28,35 @@ def booking_risk_features(rides: DataFrame, hours: int = RECORD_HOURS) -> DataFr
     Both counts of a party that the booking doesn't name are null.
 
     Every ride adds to its party's running counts when it is booked and is taken off
-    again ``hours`` later, so a busy location needs no window over all of its rides.
+    again ``hours`` later. A party's rides are counted by stretches of time, each together
+    with the rides before it that still count, so a busy location is spread over tasks.
     """
     def entry(party: str) -> Column:
         key, failure, _ = PARTIES[party]
         # Without a party the booking stands alone, so that it still gets a row.
         return F.struct(F.when(F.col(key).isNotNull(), party).otherwise("none").alias("party"),
                         F.coalesce(F.col(key), F.col("booking_id")).alias("who"),
-                        F.coalesce(F.col("booking_status") == failure, F.lit(False)).cast("long").alias("failed"))
+                        F.coalesce(F.col("booking_status") == failure, F.lit(False)).cast("int").alias("failed"))
+
+    reach = hours * 3_600_000_000
+    at = F.col("at")
+
+    def stretch(time: Column) -> Column:
+        return F.floor(time / (STRETCH * reach)).cast("int")
 
     entries = rides.where("booking_ts is not null").select(
-        "booking_id", "booking_ts", F.coalesce(is_cancelled(), F.lit(False)).cast("int").alias("cancelled"),
+        "booking_id", microseconds("booking_ts").alias("at"), F.coalesce(is_cancelled(), F.lit(False)).cast("int").alias("cancelled"),
         F.inline(F.array(*[entry(party) for party in PARTIES])))
-    left = F.col("booking_ts") + F.make_dt_interval(hours=F.lit(hours))
-    events = entries.withColumn("ride", F.lit(1).cast("long")).unionByName(entries.where("party <> 'none'").select(
-        F.lit(None).cast("string").alias("booking_id"), left.alias("booking_ts"), F.lit(None).cast("int").alias("cancelled"),
-        "party", "who", (-F.col("failed")).alias("failed"), F.lit(-1).cast("long").alias("ride")))
-    counted = running_figures(events, ["party", "who"], "booking_ts", {"rides": F.col("ride"), "failures": F.col("failed")},
-                              kind="sum", earlier_only=True, stretch="hour").where("booking_id is not null")
+    # Shuffled before each ride becomes two events, which halves what is sent.
+    group = ["party", "who", "stretch"]
+    placed = entries.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(at), stretch(at + reach))))).repartition(*group)
+    booked = F.struct(at.alias("at"), F.lit(1).alias("ride"), F.col("failed"), (stretch(at) == F.col("stretch")).alias("own"))
+    left = F.struct((at + reach).alias("at"), F.lit(-1).alias("ride"), (-F.col("failed")).alias("failed"), F.lit(False).alias("own"))
+    events = placed.select("booking_id", "cancelled", *group, F.inline(F.array(booked, left)))
+    earlier = Window.partitionBy(*group).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    counted = events.withColumns({
+        "rides": F.coalesce(F.sum("ride").over(earlier), F.lit(0)), "failures": F.coalesce(F.sum("failed").over(earlier), F.lit(0)),
+    }).where("own")
 
     def of(party: str, figure: str) -> Column:
         return F.max(F.when(F.col("party") == party, F.col(figure)))

@@ -50,3 +50,9 @@ def test_jobs_on_current_records_sort_only_after_the_shuffle(spark, folder, monk
     monkeypatch.setattr(dedupe, "latest_per_key", lambda *args: plans.append(plan_of(load(*args))) or load(*args))
     job(spark, folder)
     assert plans and all("Sort" not in plan[plan.index("Exchange"):] for plan in plans)
+
+
+def test_record_sends_each_ride_once_per_party_and_stretch(spark):
+    rides = bookings(spark).select(*RAW_COLUMNS, F.col("received_at").alias("booking_ts"))
+    plan = plan_of(track_record.booking_risk_features(rides))
+    assert plan.count("Exchange") == 3 and "Join" not in plan  # the last one is that of the rows above
