@@ -56,3 +56,8 @@ def test_record_sends_each_ride_once_per_party_and_stretch(spark):
     rides = bookings(spark).select(*RAW_COLUMNS, F.col("received_at").alias("booking_ts"))
     plan = plan_of(track_record.booking_risk_features(rides))
     assert plan.count("Exchange") == 3 and "Join" not in plan  # the last one is that of the rows above
+
+
+def test_risk_model_reads_the_rides_from_one_table(spark, folder):
+    files = jobs.cancellation_risk_model(spark, folder).inputFiles()
+    assert any("risk_rides" in f for f in files) and not any("bookings.parquet" in f for f in files)
