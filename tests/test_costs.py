@@ -61,3 +61,12 @@ def test_record_sends_each_ride_once_per_party_and_stretch(spark):
 def test_risk_model_reads_the_rides_from_one_table(spark, folder):
     files = jobs.cancellation_risk_model(spark, folder).inputFiles()
     assert any("risk_rides" in f for f in files) and not any("bookings.parquet" in f for f in files)
+
+
+def test_cleaned_csv_is_numbered_in_order_and_gives_the_cleaned_table_back(spark, folder, monkeypatch):
+    # Records are put in order while repeats are dropped, not once more afterwards.
+    monkeypatch.delattr(csv_files, "with_dense_index")
+    clean = jobs.clean_bookings(spark, folder)
+    assert sorted(map(repr, jobs.cleaned_csv_round_trip(spark, folder).collect())) == sorted(map(repr, clean.collect()))
+    exported = jobs.export_indexed_csv(spark, folder).orderBy("row_index").collect()
+    assert [(r["row_index"], r["booking_id"]) for r in exported] == list(enumerate(sorted(r["booking_id"] for r in clean.collect())))
