@@ -70,3 +70,13 @@ def test_cleaned_csv_is_numbered_in_order_and_gives_the_cleaned_table_back(spark
     assert sorted(map(repr, jobs.cleaned_csv_round_trip(spark, folder).collect())) == sorted(map(repr, clean.collect()))
     exported = jobs.export_indexed_csv(spark, folder).orderBy("row_index").collect()
     assert [(r["row_index"], r["booking_id"]) for r in exported] == list(enumerate(sorted(r["booking_id"] for r in clean.collect())))
+
+
+def test_same_rows_tells_every_difference(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "a string, b string, c double").repartition(2)
+
+    rows = [("x", None, 1.0), (None, "y", float("nan")), ("x", None, 1.0)]
+    assert csv_files.same_rows(table(*rows), table(*reversed(rows)))
+    for other in (rows[:2], [(None, "x", 1.0), *rows[1:]], [rows[1], *rows[1:]], [("x", "", 1.0), *rows[1:]]):
+        assert not csv_files.same_rows(table(*rows), table(*other))
