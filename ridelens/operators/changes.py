@@ -1,8 +1,8 @@
 """Merges into the bookings table: the change feed and re-sent feed files.
 
-Both merges are one shuffle on booking_id: the current table and the incoming
-records are unioned, and the newest record per booking wins. Running a merge
-again on its own output gives the same table.
+Both merges join the newest incoming record of each booking to the current table on
+booking_id. A table that was just deduplicated is laid out by that key already, so only the
+incoming records are shuffled. Running a merge again on its own output gives the same table.
 """
 
 from __future__ import annotations
@@ -64,17 +64,12 @@ def ingest_feed_into_bookings(current: DataFrame, records: DataFrame) -> DataFra
     columns (and optionally ``source``); the result adds ``source``, 'feed' or
     'bookings'.
     """
-    base = current.select(
-        *RAW_COLUMNS,
-        (F.col("source") if "source" in current.columns else F.lit("bookings")).alias("source"),
-        F.lit(0).alias("_priority"), F.lit("").alias("_file"), F.lit(0).cast("long").alias("_line"),
-    )
-    incoming = records.where(F.col("booking_id").isNotNull()).select(
-        *RAW_COLUMNS, F.lit("feed").alias("source"), F.lit(1).alias("_priority"),
-        F.col("file_name").alias("_file"), F.col("line_no").alias("_line"),
-    )
-    merged = latest_per_key(base.unionByName(incoming), ["booking_id"], ["_priority", "_file", "_line"])
-    return merged.select(*RAW_COLUMNS, "source")
+    source = F.col("source") if "source" in current.columns else F.lit("bookings")
+    base = current.select("booking_id", F.struct(*RAW_COLUMNS, source.alias("source")).alias("_current"))
+    incoming = latest_feed_records(records).select(
+        "booking_id", F.struct(*RAW_COLUMNS, F.lit("feed").alias("source")).alias("_incoming"))
+    merged = base.join(incoming, "booking_id", "full_outer")
+    return merged.select(F.coalesce("_incoming", "_current").alias("_row")).select("_row.*")
 
 
 # DuckDB reference: bookings after the change feed.

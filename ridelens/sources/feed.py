@@ -31,13 +31,15 @@ def strip_line(c: str | Column) -> Column:
 def fields_of(line: Column) -> Column:
     """Split a CSV line into fields, unquoting quoted fields."""
     raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    return F.transform(
+    unquoted = F.transform(
         raw,
         lambda f: F.when(
             (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
+    # Few lines hold quotes, and all others are split much faster.
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", -1))
 
 
 def classify_lines(feed_lines: DataFrame) -> DataFrame:
@@ -63,20 +65,22 @@ def classify_lines(feed_lines: DataFrame) -> DataFrame:
                               fields.alias("_fields"), kind.alias("kind"))
 
 
-def _field(title: str) -> Column:
+def _text_under(title: str) -> Column:
     pos = F.array_position(F.col("_titles"), F.lit(title))
-    value = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
+
+
+def _present(value: Column) -> Column:
     return F.when(~value.isin(*MISSING_TOKENS), value)
 
 
 def typed_fields(classified: DataFrame, *kept: str | Column) -> DataFrame:
     """File, line number, the columns ``kept``, and the typed fields bound by header title."""
     by_column = {col: title for title, col in HEADER_TITLES.items()}
-    typed = []
-    for c in RAW_COLUMNS:
-        v = _field(by_column[c])
-        typed.append((v.try_cast("double") if c in RAW_DOUBLE_COLUMNS else v).alias(c))
-    return classified.select("file_name", "line_no", *kept, *typed)
+    # Every field is looked up once here; the steps after it mention it several times.
+    texts = classified.select("file_name", "line_no", *kept, *[_text_under(by_column[c]).alias(c) for c in RAW_COLUMNS])
+    typed = {c: _present(F.col(c)) for c in RAW_COLUMNS}
+    return texts.withColumns({c: v.try_cast("double") if c in RAW_DOUBLE_COLUMNS else v for c, v in typed.items()})
 
 
 def parse_feed_files(feed_lines: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def feed_file_audit(feed_lines: DataFrame) -> DataFrame:
     """Per file: lines, header completeness, records, malformed and blank lines, missing ids."""
     classified = classify_lines(feed_lines)
     expected = sorted(HEADER_TITLES)
-    booking_id = _field("Booking ID")
+    booking_id = _present(_text_under("Booking ID"))
     per_file = classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.max(F.when(F.col("line_no") == 1, F.array_sort("_titles"))).alias("_sorted"),

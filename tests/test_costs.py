@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelens.operators import changes, dedupe, track_record
 from ridelens.plans import jobs
 from ridelens.schema import BOOKINGS_SCHEMA, RAW_COLUMNS, TABLE_SCHEMAS
-from ridelens.sources import csv_files
+from ridelens.sources import csv_files, feed
 
 
 def plan_of(df) -> str:
@@ -44,14 +44,6 @@ def test_dedupe_sorts_only_after_the_shuffle(spark):
     assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
 
 
-@pytest.mark.parametrize("job", [jobs.clean_bookings, jobs.quarantine_bad_bookings, jobs.ride_features])
-def test_jobs_on_current_records_sort_only_after_the_shuffle(spark, folder, monkeypatch, job):
-    plans, load = [], dedupe.latest_per_key
-    monkeypatch.setattr(dedupe, "latest_per_key", lambda *args: plans.append(plan_of(load(*args))) or load(*args))
-    job(spark, folder)
-    assert plans and all("Sort" not in plan[plan.index("Exchange"):] for plan in plans)
-
-
 def test_record_sends_each_ride_once_per_party_and_stretch(spark):
     rides = bookings(spark).select(*RAW_COLUMNS, F.col("received_at").alias("booking_ts"))
     plan = plan_of(track_record.booking_risk_features(rides))
@@ -80,3 +72,27 @@ def test_same_rows_tells_every_difference(spark):
     assert csv_files.same_rows(table(*rows), table(*reversed(rows)))
     for other in (rows[:2], [(None, "x", 1.0), *rows[1:]], [rows[1], *rows[1:]], [("x", "", 1.0), *rows[1:]]):
         assert not csv_files.same_rows(table(*rows), table(*other))
+
+
+def test_feed_records_join_the_bookings_without_sorting_them_again(spark):
+    current = dedupe.dedupe_bookings(bookings(spark))
+    records = bookings(spark, 10).select(*RAW_COLUMNS, F.lit("f").alias("file_name"), F.col("feed_offset").alias("line_no"))
+    merged = changes.ingest_feed_into_bookings(current, records)
+    assert "Union" not in plan_of(merged)
+    assert merged.groupBy("booking_id").count().where("count > 1").isEmpty() and merged.count() == current.count()
+    assert merged.where("source = 'feed'").count() == records.select("booking_id").distinct().count()
+
+
+@pytest.mark.parametrize("job", [jobs.clean_bookings, jobs.quarantine_bad_bookings, jobs.ride_features])
+def test_jobs_on_current_records_sort_only_after_the_shuffle(spark, folder, monkeypatch, job):
+    plans, load = [], dedupe.latest_per_key
+    monkeypatch.setattr(dedupe, "latest_per_key", lambda *args: plans.append(plan_of(load(*args))) or load(*args))
+    job(spark, folder)
+    assert plans and all("Sort" not in plan[plan.index("Exchange"):] for plan in plans)
+
+
+def test_lines_without_quotes_are_split_like_others(spark):
+    lines = ["", ",", "a", "a,,b", ",a,", " a , b\n,c", "a,b,,,"]
+    got = spark.createDataFrame([(line,) for line in lines], "line string").select(
+        feed.fields_of(F.col("line")), F.regexp_extract_all("line", F.lit(feed.FIELD_PATTERN), 1)).collect()
+    assert [r[0] for r in got] == [line.split(",") for line in lines] == [r[1] for r in got]
