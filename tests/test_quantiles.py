@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ridelens.functions.scalars import one_value
-from ridelens.operators.quantiles import exact_quantiles, quantile_row
+from ridelens.operators.quantiles import exact_quantiles, quantile_row, with_cuts_below
 
 PROBS = {"q0": 0.0, "q1": 0.25, "q2": 0.5, "q3": 0.75, "q4": 1.0, "q9": 0.9}
 
@@ -41,6 +41,18 @@ def test_grouped_quantiles_match_numpy(spark):
             assert math.isclose(got[g][name], float(np.quantile(values, p)), rel_tol=1e-12, abs_tol=1e-12)
 
 
+def test_values_are_not_compared_with_every_cut(spark):
+    df = spark.createDataFrame([("g", float(v * v % 997)) for v in range(900)] + [("h", 1.0)], "g string, v double")
+    assert "filter(" not in exact_quantiles(df, "v", PROBS, by=["g"])._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cuts_below_a_value_are_counted(spark):
+    for most in (1, 15, 20):
+        cuts = [float(c // 3) for c in range(most)]
+        rows = spark.createDataFrame([(v / 2, cuts) for v in range(-1, 16)], "_v double, _cuts array<double>")
+        assert all(r["_b"] == sum(c < r["_v"] for c in cuts) for r in with_cuts_below(rows, most).collect())
+
+
 def test_whole_table_quantile_and_empty_input(spark):
     df = spark.createDataFrame([(float(v),) for v in range(1, 101)], "v double")
     row = df.select(quantile_row(df, "v", {"m": 0.5})["m"].alias("m")).first()
