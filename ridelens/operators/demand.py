booking_sessions: find sessions within each day, then join them across midnight

Symptom: booking_sessions shuffled about ten times as much as it read, and sorted the same rides again and again.
Evidence: Over 0.08 GB (2.4 million bookings) 815 MB were written to the shuffle and 950 MB read, in a plan with 18 exchanges, 15 sorts and 3 joins. Both running figures behind a session joined the rides to totals worked out from the same rides, so the first ran several times.
Fix: Each customer's rides of a day become sessions in one sorted pass, and only these are joined across midnight; a customer has at most 48 of them a day, however many rides there are. As such groups are small, running() can now take them whole, without its table of stretches; other callers keep that table.
Effect: at 1 GB of input CPU 1644 -> 650 s, shuffle 8.62 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 0.88 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 7476 -> 2956 s, shuffle 52.30 -> 16.46 GB, spill 0.00 -> 0.00 GB, read 8.77 -> 5.32 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 1513 -> 655 s, shuffle 8.62 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 0.88 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,17 +29,35 @@ def in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def booking_sessions(rides: DataFrame, minutes: int = SESSION_MINUTES) -> DataFrame:
-    """(customer_id, session_start, session_end, attempts, ends_in_ride) of each session."""
-    rows = rides.where("customer_id is not null and booking_ts is not null") \
-        .select("customer_id", "booking_ts", "booking_id", "booking_status")
-    rows = running(rows, ["customer_id"], "booking_ts", F.col("booking_ts"), "previous", earlier_only=True)
-    apart = microseconds("booking_ts") - microseconds("previous") >= minutes * 60_000_000
-    opened = F.when(F.coalesce(apart, F.lit(True)), F.col("booking_ts"))
-    rows = running(rows.withColumn("opened", opened), ["customer_id"], "booking_ts", F.col("opened"), "session_start")
-    last = F.max(F.struct("booking_ts", "booking_id", "booking_status"))
-    return rows.groupBy("customer_id", "session_start").agg(last.alias("last"), F.count(F.lit(1)).alias("attempts")) \
-        .select("customer_id", "session_start", F.col("last.booking_ts").alias("session_end"), "attempts",
-                F.coalesce(F.col("last.booking_status") == "Completed", F.lit(False)).alias("ends_in_ride"))
+    """(customer_id, session_start, session_end, attempts, ends_in_ride) of each session.
+
+    Sessions are found within each day first. A customer then has few of them however
+    many rides there are, so joining them across midnight needs no large group.
+    """
+    ts = F.col("booking_ts")
+    single = rides.where("customer_id is not null and booking_ts is not null").select(
+        "customer_id", ts.cast("date").alias("day"), ts.alias("session_start"), ts.alias("session_end"),
+        F.lit(1).cast("long").alias("attempts"), "booking_id", "booking_status")
+    daily = _joined_parts(single, ["customer_id", "day"], ["session_start", "booking_id", "booking_status"], minutes).select(
+        "customer_id", "session_start", "session_end", "attempts",
+        F.coalesce(F.col("booking_status") == "Completed", F.lit(False)).alias("ends_in_ride"))
+    return _joined_parts(daily, ["customer_id"], ["session_start"], minutes)
+
+
+def _joined_parts(parts: DataFrame, keys: Sequence[str], order: Sequence[str], minutes: int) -> DataFrame:
+    """Parts of sessions with the same keys, joined if less than ``minutes`` apart; other columns are those of the last part."""
+    def apart(earlier: str, later: str) -> Column:
+        return F.coalesce(microseconds(later) - microseconds(earlier) >= minutes * 60_000_000, F.lit(True))
+
+    along = Window.partitionBy(*keys).orderBy(*order)
+    rows = parts.withColumns({
+        "_previous": F.lag("session_end").over(along), "_next": F.lead("session_start").over(along),
+        "_so_far": F.sum("attempts").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
+    opens = apart("_previous", "session_start")
+    rows = running(rows, keys, "session_start", F.when(opens, F.col("session_start")), "_opened", stretch=None)
+    rows = running(rows, keys, "session_start", F.when(opens, F.col("_so_far") - F.col("attempts")), "_before", stretch=None)
+    return rows.where(apart("session_end", "_next")) \
+        .withColumns({"session_start": F.col("_opened"), "attempts": F.col("_so_far") - F.col("_before")}).select(*parts.columns)
 
 
 def sessions_with_ride(sessions: DataFrame) -> DataFrame:

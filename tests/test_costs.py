@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ridelens.operators import changes, dedupe, track_record
+from ridelens.operators import changes, dedupe, demand, track_record
 from ridelens.plans import jobs
 from ridelens.schema import BOOKINGS_SCHEMA, RAW_COLUMNS, TABLE_SCHEMAS
 from ridelens.sources import csv_files, feed
@@ -50,6 +50,13 @@ def test_record_sends_each_ride_once_per_party_and_stretch(spark):
     assert plan.count("Exchange") == 3 and "Join" not in plan  # the last one is that of the rows above
 
 
+def test_sessions_send_each_ride_once_and_then_only_the_sessions_of_a_day(spark):
+    rides = bookings(spark).select(*RAW_COLUMNS, F.col("received_at").alias("booking_ts"))
+    plan = plan_of(demand.booking_sessions(rides))
+    assert plan.count("Exchange") == 3 and "Join" not in plan  # the last one is that of the rows above
+    assert plan.count("Sort [") == 2
+
+
 def test_risk_model_reads_the_rides_from_one_table(spark, folder):
     files = jobs.cancellation_risk_model(spark, folder).inputFiles()
     assert any("risk_rides" in f for f in files) and not any("bookings.parquet" in f for f in files)

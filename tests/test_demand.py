@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from ridelens.operators import demand, locations, shared_riders
+from ridelens.operators import demand, locations, shared_riders, timelines
 from ridelens.schema import ZONES_SCHEMA
 
 NAMES = ["Old Mill", "Café Quarter", "Airport", "Port", "Ab"]
@@ -50,6 +51,28 @@ def test_sessions_equal_a_plain_loop(spark):
     assert share["sessions"] == len(want) and abs(share["ends_in_ride_pct"] - 100 * sum(s[4] for s in want) / len(want)) < 1e-9
 
 
+def test_session_over_several_midnights_with_repeated_and_empty_ids(spark):
+    end = START + dt.timedelta(minutes=29 * 120)
+    chain = [(f"B{i:03}", "x", START + dt.timedelta(minutes=29 * i), "Completed") for i in range(120)]
+    # Of rides at the same time the largest id decides, and of the same id the largest status.
+    last = [(None, "x", end, "Zero"), ("Z", "x", end, "Completed"), ("Z", "x", end, None), ("Z", "x", end, "Cancelled by Driver")]
+    later = [("A", "x", end + dt.timedelta(minutes=30), None), ("", "", START, "completed"), ("C", None, START, "Completed")]
+    rows = [(*r, None, None, START.date()) for r in chain + last + later]
+    assert sorted(map(tuple, demand.booking_sessions(rides(spark, rows)).collect())) == [
+        ("", START, START, 1, False), ("x", START, end, 124, True), ("x", later[0][2], later[0][2], 1, False)]
+    assert demand.booking_sessions(rides(spark, rows[:0])).isEmpty()
+
+
+@pytest.mark.parametrize("kind", ["max", "sum"])
+@pytest.mark.parametrize("earlier_only", [False, True])
+def test_running_figures_are_the_same_without_stretches(spark, kind, earlier_only):
+    rows = rides(spark, [r for r in made_up_rides() if r[1] and r[2]]).select("booking_id", "customer_id", "booking_ts", "avg_ctat")
+    whole, cut = (timelines.running(rows, ["customer_id"], "booking_ts", F.col("avg_ctat"), "figure", kind, earlier_only, stretch)
+                  for stretch in (None, "day"))
+    assert set(whole.columns) == set(cut.columns)
+    assert {r["booking_id"]: r["figure"] for r in whole.collect()} == {r["booking_id"]: r["figure"] for r in cut.collect()}
+
+
 def test_last_completed_ride_equals_a_nested_loop(spark):
     rows = [r for r in made_up_rides() if r[2] and zone_of(r[4])]
     want = {}
