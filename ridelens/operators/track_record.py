booking_risk_features: count the hours before a booking without a second event per ride

Symptom: booking_risk_features spilled to disk where a task's memory was short.
Evidence: Over 0.08 GB (2.4 million bookings) a task held up to 436 MB. It turned each ride into two events after the shuffle and sorted them all, then kept a table of bookings to add up figures that mostly lay in other tasks.
Fix: The count within the hours is now the difference of two running counts over the same sorted rides, so a ride is one row. A booking's figures are put together only after the shuffle that brings them to one task.
Effect: at 1 GB of input CPU 1250 -> 1024 s, shuffle 6.04 -> 6.05 GB, spill 0.29 -> 0.00 GB, read 1.04 -> 1.05 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 1007 -> 369 MB; at 6 GB of input CPU 6593 -> 4999 s, shuffle 36.99 -> 36.91 GB, spill 17.86 -> 0.95 GB, read 6.54 -> 6.55 GB, longest task 110 -> 51 s, peak JVM execution memory of a task 2013 -> 805 MB; with hot keys, at 1 GB of input CPU 1303 -> 944 s, shuffle 5.98 -> 5.98 GB, spill 0.53 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 1007 -> 470 MB.

@@ -27,9 +27,9 @@ def booking_risk_features(rides: DataFrame, hours: int = RECORD_HOURS) -> DataFr
     Only earlier bookings count, so no figure gives away how the booking itself ended.
     Both counts of a party that the booking doesn't name are null.
 
-    Every ride adds to its party's running counts when it is booked and is taken off
-    again ``hours`` later. A party's rides are counted by stretches of time, each together
-    with the rides before it that still count, so a busy location is spread over tasks.
+    A figure is the party's running count up to the booking less that up to ``hours`` earlier.
+    A party's rides are counted by stretches of time, each together with the rides before
+    it that still count, so a busy location is spread over tasks.
     """
     def entry(party: str) -> Column:
         key, failure, _ = PARTIES[party]
@@ -47,21 +47,24 @@ def booking_risk_features(rides: DataFrame, hours: int = RECORD_HOURS) -> DataFr
     entries = rides.where("booking_ts is not null").select(
         "booking_id", microseconds("booking_ts").alias("at"), F.coalesce(is_cancelled(), F.lit(False)).cast("int").alias("cancelled"),
         F.inline(F.array(*[entry(party) for party in PARTIES])))
-    # Shuffled before each ride becomes two events, which halves what is sent.
     group = ["party", "who", "stretch"]
-    placed = entries.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(at), stretch(at + reach))))).repartition(*group)
-    booked = F.struct(at.alias("at"), F.lit(1).alias("ride"), F.col("failed"), (stretch(at) == F.col("stretch")).alias("own"))
-    left = F.struct((at + reach).alias("at"), F.lit(-1).alias("ride"), (-F.col("failed")).alias("failed"), F.lit(False).alias("own"))
-    events = placed.select("booking_id", "cancelled", *group, F.inline(F.array(booked, left)))
-    earlier = Window.partitionBy(*group).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    counted = events.withColumns({
-        "rides": F.coalesce(F.sum("ride").over(earlier), F.lit(0)), "failures": F.coalesce(F.sum("failed").over(earlier), F.lit(0)),
-    }).where("own")
+    placed = entries.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(at), stretch(at + reach)))))
+    along = Window.partitionBy(*group).orderBy("at")
+
+    def within_reach(value: Column) -> Column:
+        # Both counts grow along the same sorted rows; a frame of the hours alone would be added up anew for each ride.
+        known, too_old = (F.coalesce(F.sum(value).over(along.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
+                          for end in (-1, -reach - 1))
+        return known - too_old
+
+    counted = placed.withColumns({"rides": within_reach(F.lit(1)), "failures": within_reach(F.col("failed"))}) \
+        .where(stretch(at) == F.col("stretch"))
 
     def of(party: str, figure: str) -> Column:
         return F.max(F.when(F.col("party") == party, F.col(figure)))
 
-    return counted.groupBy("booking_id").agg(F.max("cancelled").alias("cancelled"), *[
+    # Before the shuffle a booking's parties are in different tasks, where adding them up would only fill memory.
+    return counted.repartition("booking_id").groupBy("booking_id").agg(F.max("cancelled").alias("cancelled"), *[
         of(party, figure).alias(f"{party}_{name}")
         for party, (_, _, failures) in PARTIES.items() for figure, name in (("rides", "rides"), ("failures", failures))])
 

@@ -48,6 +48,8 @@ def test_record_sends_each_ride_once_per_party_and_stretch(spark):
     rides = bookings(spark).select(*RAW_COLUMNS, F.col("received_at").alias("booking_ts"))
     plan = plan_of(track_record.booking_risk_features(rides))
     assert plan.count("Exchange") == 3 and "Join" not in plan  # the last one is that of the rows above
+    # Rows are multiplied only before the shuffle, by party and by stretch, so a task sorts no more than it is sent.
+    assert "Generate" not in plan[:plan.rindex("Exchange hashpartitioning")] and plan.count("Generate") == 2
 
 
 def test_sessions_send_each_ride_once_and_then_only_the_sessions_of_a_day(spark):

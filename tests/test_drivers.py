@@ -93,6 +93,18 @@ def test_record_counts_only_the_hours_before(spark):
     assert {r["booking_id"]: tuple(r)[1:] for r in got} == want and len(got) == len(want)
 
 
+def test_record_of_repeated_and_empty_ids(spark):
+    start = dt.datetime(2024, 3, 1)
+    hours = [0, 0, 1, 720, 721]
+    rows = [(booking, "", None, start + dt.timedelta(hours=h), "Cancelled by Customer", "P", None, start.date())
+            for booking, h in zip(["", "B", "B", "C", "D"], hours)]
+    got = {r["booking_id"]: tuple(r)[1:] for r in track_record.booking_risk_features(rides(spark, rows)).collect()}
+    # A booking with two rides gets the larger counts. At 721 hours the rides of the first hour no longer count.
+    assert got == {"": (1, 0, 0, None, None, 0, 0), "B": (1, 2, 2, None, None, 2, 0),
+                   "C": (1, 3, 3, None, None, 3, 0), "D": (1, 2, 2, None, None, 2, 0)}
+    assert track_record.booking_risk_features(rides(spark, rows).limit(0)).isEmpty()
+
+
 def test_return_chance_is_learned_from_earlier_rides(spark):
     end, rows = dt.date(2024, 12, 31), []
     for i in range(300):
