@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridelens.operators import changes, dedupe, demand, track_record
 from ridelens.plans import jobs
 from ridelens.schema import BOOKINGS_SCHEMA, RAW_COLUMNS, TABLE_SCHEMAS
+from ridelens.session import checkpoint_root
 from ridelens.sources import csv_files, feed
 
 
@@ -105,3 +106,11 @@ def test_lines_without_quotes_are_split_like_others(spark):
     got = spark.createDataFrame([(line,) for line in lines], "line string").select(
         feed.fields_of(F.col("line")), F.regexp_extract_all("line", F.lit(feed.FIELD_PATTERN), 1)).collect()
     assert [r[0] for r in got] == [line.split(",") for line in lines] == [r[1] for r in got]
+
+
+def test_partitions_are_counted_only_where_the_index_is_asked_for(spark):
+    checkpoint_root(spark)
+    rows = csv_files.numbered(spark.createDataFrame([(f"{i:02}", i % 3) for i in range(20)], "k string, v int").coalesce(3))
+    assert "Join" in plan_of(rows) and "Join" not in plan_of(rows.agg(F.sum("v"), F.mode("k")))
+    assert [(r["row_index"], r["k"]) for r in rows.orderBy("k").collect()] == [(i, f"{i:02}") for i in range(20)]
+    assert csv_files.numbered(rows.where("v > 9").drop("row_index")).isEmpty()
